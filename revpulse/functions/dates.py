@@ -26,8 +26,15 @@ MONTH_NUMBERS = {
 }
 
 # Numeric formats tried in order after the month-name form: month first, then
-# year first, then day first.
-NUMERIC_DATE_FORMATS = ("M/d/yyyy", "M-d-yyyy", "yyyy-M-d", "d-M-yyyy", "d/M/yyyy")
+# year first, then day first. Each applies only to text of its exact shape
+# (one or two digits for day and month, four for the year).
+NUMERIC_DATE_FORMATS = (
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("M-d-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("d-M-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+)
 
 
 def _month_map() -> Column:
@@ -48,7 +55,7 @@ def review_day(c: Column) -> Column:
         "yyyy-M-d",
     )
     s = strip_ws(c)
-    numeric = F.coalesce(*[F.try_to_date(s, f) for f in NUMERIC_DATE_FORMATS])
+    numeric = F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, f)) for f, shape in NUMERIC_DATE_FORMATS])
     return F.when(name != "", F.coalesce(named, numeric)).otherwise(numeric)
 
 
@@ -68,9 +75,13 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+
+
 def parse_instant(c: Column) -> Column:
     """Read an ISO-8601 UTC instant (``yyyy-MM-ddTHH:mm:ssZ``); null if unreadable."""
-    return F.try_to_timestamp(strip_ws(c), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    s = strip_ws(c)
+    return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
 def parse_event_time(c: Column) -> Column:
