@@ -84,15 +84,21 @@ def parse_instant(c: Column) -> Column:
     return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
+EVENT_TIME_FORMATS = (
+    (ISO_INSTANT, "yyyy-MM-dd'T'HH:mm:ssX", ""),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss X", " Z"),
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$", "M/d/yyyy h:mm:ss a X", " Z"),
+)
+
+
 def parse_event_time(c: Column) -> Column:
     """Read an event time given as ISO-8601 UTC, ``yyyy-MM-dd HH:mm:ss`` or
     ``M/d/yyyy h:mm:ss a`` (the last two taken as UTC); null if unreadable."""
     s = strip_ws(c)
-    return F.coalesce(
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-        F.try_to_timestamp(F.concat(s, F.lit(" Z")), F.lit("yyyy-MM-dd HH:mm:ss X")),
-        F.try_to_timestamp(F.concat(s, F.lit(" Z")), F.lit("M/d/yyyy h:mm:ss a X")),
-    )
+    return F.coalesce(*[
+        F.when(s.rlike(shape), F.try_to_timestamp(F.concat(s, F.lit(zone)), F.lit(fmt)))
+        for shape, fmt, zone in EVENT_TIME_FORMATS
+    ])
 
 
 def week_start(day: Column) -> Column:

@@ -85,7 +85,7 @@ def ascii_scrub(x: str) -> str:
 
 def clean_text(x: str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> str:
     kept = f"regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}_\\t\\n\\x{{0B}}\\f\\r \\x{{1C}}-\\x{{1F}}\\x{{85}}\\p{{Z}}]', '', 'g')"
-    toks = f"list_filter(string_split_regex({kept}, '{WS}+'), t -> t <> '' AND NOT list_contains({str_list(stop_words)}, t))"
+    toks = f"list_filter(string_split_regex({kept}, '{WS}+'), lambda t: t <> '' AND NOT list_contains({str_list(stop_words)}, t))"
     return f"nullif(array_to_string({toks}, ' '), '')"
 
 
@@ -95,7 +95,7 @@ def product_key(x: str) -> str:
 
 
 def topic_text(x: str, words: Sequence[str] = TOPIC_DOMAIN_WORDS) -> str:
-    toks = f"list_filter(regexp_extract_all(lower({x}), '[a-z]+'), t -> length(t) >= 3 AND NOT list_contains({str_list(words)}, t))"
+    toks = f"list_filter(regexp_extract_all(lower({x}), '[a-z]+'), lambda t: length(t) >= 3 AND NOT list_contains({str_list(words)}, t))"
     return f"array_to_string({toks}, ' ')"
 
 
