@@ -179,3 +179,22 @@ ELIGIBLE_TOPIC_CATEGORIES = f"""WITH {MERGED}
 SELECT category, count(*) AS n_docs FROM merged
 WHERE category IS NOT NULL AND regexp_matches(cleaned_text, '[^ ]')
 GROUP BY 1 HAVING count(*) >= 20"""
+
+TERM_COUNTS = f"""WITH {MERGED},
+topic AS (SELECT category, cleaned_text FROM merged WHERE category IS NOT NULL AND regexp_matches(cleaned_text, '[^ ]')),
+elig AS (SELECT category, count(*) AS n FROM topic GROUP BY 1 HAVING count(*) >= 20),
+docs AS (
+  SELECT row_number() OVER () AS doc, t.category, e.n,
+         list_filter(string_split({q.topic_text('cleaned_text')}, ' '),
+                     lambda x: x <> '' AND NOT list_contains({q.str_list(q.ENGLISH_STOP_WORDS)}, x)) AS toks
+  FROM topic t JOIN elig e USING (category)),
+terms AS (
+  SELECT doc, category, n, list_concat(toks, list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1]))
+         AS terms
+  FROM docs),
+occ AS (SELECT doc, category, n, unnest(terms) AS term FROM terms),
+counts AS (SELECT category, term, count(DISTINCT doc) AS doc_freq, count(*) AS term_count, any_value(n) AS n
+           FROM occ GROUP BY 1, 2),
+kept AS (SELECT * FROM counts WHERE doc_freq >= 5 AND doc_freq <= n * 0.8),
+sizes AS (SELECT category FROM kept GROUP BY 1 HAVING count(*) >= 5)
+SELECT category, term, doc_freq, term_count FROM kept JOIN sizes USING (category)"""
