@@ -76,3 +76,9 @@ WEEK_MONTH_BOUNDS = f"""
 SELECT day, {q.week_start('day')} AS week_start, CAST({q.week_start('day')} + INTERVAL 6 DAY AS DATE) AS week_end,
        last_day(day) AS month_end
 FROM (SELECT DISTINCT {q.utc_date('created_date')} AS day FROM social_posts WHERE created_date IS NOT NULL) t"""
+
+NEWS_WEEKLY_STREAM = f"""WITH {q.series(NEWS_SIGNAL)}
+SELECT category, week, weekly_sentiment, n_rows, n_scored FROM weekly"""
+
+SOCIAL_ALERT_STREAM = f"""WITH {q.series(SOCIAL_SIGNAL)}
+{q.alerts('series', 0.3, 0.3)}"""
