@@ -119,6 +119,15 @@ def label_reviews(merged: DataFrame, seed: int = 42) -> DataFrame:
                          imputed.alias("is_imputed"), label.alias("sentiment_label"))
 
 
+def with_labels_and_dates(df: DataFrame, seed: int = 42) -> DataFrame:
+    """``label_reviews`` applied in place: every column kept, ``is_imputed`` added."""
+    date_text, imputed = impute_date(F.col("review_date"), F.concat_ws("/", F.col("source"), F.col("review_id")), seed)
+    label = F.when(is_shop(F.col("source")), truncated_rating_sentiment(F.col("rating"))).otherwise(
+        F.col("sentiment_label"))
+    return (df.withColumn("is_imputed", imputed).withColumn("review_date", date_text)
+            .withColumn("sentiment_label", label))
+
+
 def api_review_feed(api_reviews: DataFrame) -> DataFrame:
     """Marketplace API reviews in the review feed shape: category from ``label``,
     sentiment from exact ratings."""
