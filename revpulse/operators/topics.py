@@ -6,11 +6,11 @@ One iteration of batch variational Bayes (Blei, Ng and Jordan 2003; Hoffman,
 Blei and Bach 2010) is:
 
 1. join the document-term rows with the current topic-term parameters
-   ``lambda`` of their category (Catalyst broadcasts the parameter table when
-   its measured size allows, otherwise both sides shuffle on the term);
-2. bring each document's rows together (hash partitioning on the document
-   key) and run the per-document E-step for a whole partition at once with
-   numpy;
+   ``lambda`` of their category. When the measured size of ``lambda`` allows,
+   it is broadcast to a corpus that was hash-partitioned and sorted by
+   document once, so no iteration shuffles the corpus; otherwise both sides
+   shuffle on the term and the joined rows are regrouped by document;
+2. run the per-document E-step for a whole partition at once with numpy;
 3. sum the sufficient statistics per (category, term) with a partial
    aggregate, which gives the next ``lambda``.
 
@@ -116,14 +116,15 @@ def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: n
     phinorm`` (entries x K) for the sufficient statistics.
     """
     k = exp_elog_beta.shape[1]
+
+    def per_doc(values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(doc_index, weights=values[:, j], minlength=n_docs) for j in range(k)], axis=1)
+
     gamma = np.full((n_docs, k), alpha) + np.bincount(doc_index, weights=cts, minlength=n_docs)[:, None] / k
     for _ in range(max_iter):
         exp_theta = np.exp(digamma(gamma) - digamma(gamma.sum(axis=1))[:, None])
         phinorm = (exp_theta[doc_index] * exp_elog_beta).sum(axis=1) + 1e-100
-        contrib = (cts / phinorm)[:, None] * exp_elog_beta
-        summed = np.zeros((n_docs, k))
-        np.add.at(summed, doc_index, contrib)
-        new_gamma = alpha + exp_theta * summed
+        new_gamma = alpha + exp_theta * per_doc((cts / phinorm)[:, None] * exp_elog_beta)
         change = np.abs(new_gamma - gamma).mean(axis=1)
         gamma = new_gamma
         if (change < tol).all():
@@ -141,41 +142,55 @@ GAMMA_SCHEMA = T.StructType([T.StructField("category", T.StringType()), T.Struct
                              T.StructField("gamma", T.ArrayType(T.DoubleType()))])
 
 
-def _complete_docs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regroup Arrow batches so no document is split across two yielded frames."""
+def _doc_starts(pdf: pd.DataFrame) -> np.ndarray:
+    """True where a row starts a new document (rows arrive sorted by the document key; nulls compare equal)."""
+    starts = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        starts[0] = True
+    for c in DOC_KEY:
+        values = pdf[c].to_numpy()
+        null = pdf[c].isna().to_numpy()
+        differs = (values[1:] != values[:-1]) & ~(null[1:] & null[:-1])
+        starts[1:] |= differs | (null[1:] ^ null[:-1])
+    return starts
+
+
+def _complete_docs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Regroup Arrow batches so no document is split across two yielded frames.
+
+    Yields each frame with its rows' document numbers (0-based, in order).
+    """
     carry = None
     for pdf in batches:
         if carry is not None:
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        last = tuple(pdf.iloc[-1][DOC_KEY])
-        is_last = np.ones(len(pdf), dtype=bool)
-        for c, v in zip(DOC_KEY, last):
-            is_last &= (pdf[c] == v).to_numpy()
-        carry = pdf[is_last]
-        done = pdf[~is_last]
-        if not done.empty:
-            yield done
+        codes = np.cumsum(_doc_starts(pdf)) - 1
+        last = codes == codes[-1]
+        carry = pdf[last].reset_index(drop=True)
+        if not last.all():
+            yield pdf[~last].reset_index(drop=True), codes[~last]
     if carry is not None and not carry.empty:
-        yield carry
+        yield carry, np.zeros(len(carry), dtype=np.int64)
+
 
+def _estep_partition(alpha: float, emit: str, k: int):
+    lam_cols = [f"lam_{i}" for i in range(k)]
+    sum_cols = [f"lam_sum_{i}" for i in range(k)]
 
-def _estep_partition(alpha: float, emit: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
-        for pdf in _complete_docs(batches):
-            pdf = pdf.reset_index(drop=True)
-            keys = pdf[DOC_KEY].astype(str).agg("\x1f".join, axis=1)
-            codes, uniq = pd.factorize(keys)
-            lam = np.vstack(pdf["lam"].to_numpy())
-            lam_sum = np.vstack(pdf["lam_sum"].to_numpy())
+        for pdf, codes in _complete_docs(batches):
+            n_docs = int(codes[-1]) + 1
+            lam = pdf[lam_cols].to_numpy(np.float64)
+            lam_sum = pdf[sum_cols].to_numpy(np.float64)
             exp_elog_beta = np.exp(digamma(lam) - digamma(lam_sum))
-            gamma, share = _estep(codes, len(uniq), pdf["cnt"].to_numpy(np.float64), exp_elog_beta, alpha)
+            gamma, share = _estep(codes, n_docs, pdf["cnt"].to_numpy(np.float64), exp_elog_beta, alpha)
             if emit == "gamma":
-                first = pdf.groupby(codes, sort=True).head(1)
-                out = first[DOC_KEY].reset_index(drop=True)
-                out["gamma"] = list(gamma[codes[first.index.to_numpy()]])
+                first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+                out = pdf.loc[first, DOC_KEY].reset_index(drop=True)
+                out["gamma"] = list(gamma)
                 yield out
             else:
                 stats = pd.DataFrame(share * exp_elog_beta * pdf["weight"].to_numpy(np.float64)[:, None])
@@ -195,10 +210,10 @@ def _estep_partition(alpha: float, emit: str):
 
 
 def _with_sums(lam: DataFrame, k: int) -> DataFrame:
-    """Attach each category's per-topic total of lambda (needed for E[log beta])."""
-    totals = lam.groupBy("category").agg(*[F.sum(F.col("lam")[i]).alias(f"_s{i}") for i in range(k)])
-    totals = totals.select("category", F.array(*[F.col(f"_s{i}") for i in range(k)]).alias("lam_sum"))
-    return lam.join(totals, "category")
+    """Lambda as one column per topic, with each category's per-topic total (needed for E[log beta])."""
+    totals = lam.groupBy("category").agg(*[F.sum(F.col("lam")[i]).alias(f"lam_sum_{i}") for i in range(k)])
+    return lam.select("category", "term", *[F.col("lam")[i].alias(f"lam_{i}") for i in range(k)]).join(
+        totals, "category")
 
 
 def initial_lambda(vocab: DataFrame, k: int, seed: int) -> DataFrame:
@@ -208,11 +223,35 @@ def initial_lambda(vocab: DataFrame, k: int, seed: int) -> DataFrame:
     return vocab.select("category", "term", lam.alias("lam"))
 
 
+def corpus_by_document(terms: DataFrame) -> DataFrame:
+    """Document-term rows hash-partitioned and sorted by the document key, checkpointed.
+
+    The reliable checkpoint (in the session's shared checkpoint folder) keeps
+    the partitioning and order, so every E-step that broadcasts lambda reads
+    the corpus in place with no shuffle of it.
+    """
+    return terms.repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY).checkpoint(eager=True)
+
+
+def lambda_fits_broadcast(vocab: DataFrame, k: int, limit_bytes: int) -> bool:
+    """Whether the topic-term table (one row per vocabulary term) is small enough to broadcast.
+
+    The size is measured from the stored vocabulary: rows times (k + k totals)
+    doubles plus the key strings and a per-row overhead.
+    """
+    row = vocab.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.length("term") + F.length("category")).alias("chars")).first()
+    estimated = (row["n"] or 0) * (16 * k + 64) + (row["chars"] or 0)
+    return estimated <= limit_bytes
+
+
 def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_iter: int = 20, seed: int = 42,
-            alpha: float | None = None, eta: float | None = None) -> DataFrame:
+            alpha: float | None = None, eta: float | None = None, broadcast: bool = False) -> DataFrame:
     """Fit ``k`` topics per category; returns ``(category, term, lam)`` with ``lam`` the topic-term parameters.
 
-    ``terms`` are the stored document-term rows of ``doc_terms``; priors default to 1/k.
+    ``terms`` are document-term rows (``doc_terms``); with ``broadcast`` they
+    must come from ``corpus_by_document`` and lambda is broadcast to them.
+    Priors default to 1/k.
     """
     spark = terms.sparkSession
     alpha = 1.0 / k if alpha is None else alpha
@@ -221,7 +260,7 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     initial_lambda(vocab, k, seed).write.mode("overwrite").parquet(path)
     lam = spark.read.parquet(path)
     for it in range(1, max_iter + 1):
-        stats = estep(terms, lam, alpha, "stats", k)
+        stats = estep(terms, lam, alpha, "stats", k, broadcast)
         new = stats.groupBy("category", "term").agg(
             *[F.sum(F.col("stats")[i]).alias(f"_t{i}") for i in range(k)])
         new = new.select("category", "term", F.array(*[F.lit(eta) + F.col(f"_t{i}") for i in range(k)]).alias("lam"))
@@ -233,13 +272,21 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     return lam
 
 
-def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int) -> DataFrame:
-    """Run the E-step over stored document-term rows and emit ``stats`` or per-document ``gamma``."""
-    joined = terms.join(_with_sums(lam, k), ["category", "term"])
-    grouped = joined.repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY)
+def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, broadcast: bool = False) -> DataFrame:
+    """Run the E-step over document-term rows and emit ``stats`` or per-document ``gamma``.
+
+    With ``broadcast`` the corpus keeps its document partitioning and order
+    (see ``corpus_by_document``); otherwise lambda and the corpus are joined
+    by shuffling on the term, and the result is regrouped by document.
+    """
+    wide = _with_sums(lam, k)
+    if broadcast:
+        grouped = terms.join(F.broadcast(wide), ["category", "term"]).sortWithinPartitions(*DOC_KEY)
+    else:
+        grouped = terms.join(wide, ["category", "term"]).repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY)
     schema = STATS_SCHEMA if emit == "stats" else GAMMA_SCHEMA
-    cols = DOC_KEY + ["weight", "term", "cnt", "lam", "lam_sum"]
-    return grouped.select(*cols).mapInPandas(_estep_partition(alpha, emit), schema)
+    cols = DOC_KEY + ["weight", "term", "cnt"] + [f"lam_{i}" for i in range(k)] + [f"lam_sum_{i}" for i in range(k)]
+    return grouped.select(*cols).mapInPandas(_estep_partition(alpha, emit, k), schema)
 
 
 def topic_weights(lam: DataFrame) -> DataFrame:
