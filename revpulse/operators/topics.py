@@ -306,6 +306,16 @@ def topic_keywords(weights: DataFrame, n: int = 10) -> DataFrame:
         "keywords"))
 
 
+def join_on_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the document key with nulls matching nulls (a review may lack an id or source).
+
+    Keeps ``left``'s key columns; Catalyst still plans it as an equi-join.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_doc_{c}") if c in DOC_KEY else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_doc_{c}"]) for c in DOC_KEY]
+    return left.join(renamed, cond, how).drop(*[f"_doc_{c}" for c in DOC_KEY])
+
+
 def assign_topics(gammas: DataFrame) -> DataFrame:
     """Most likely topic (0-based) and its probability per document."""
     theta = F.transform("gamma", lambda g: g / F.aggregate("gamma", F.lit(0.0), lambda a, b: a + b))

@@ -54,7 +54,7 @@ def fit_category_topics(topic_rows: DataFrame, work_dir: str, k: int = K_TOPICS,
     assigned = topics.assign_topics(gammas)
     fitted = vocab.select("category").distinct()
     all_docs = docs.select(*topics.DOC_KEY).join(fitted, "category")
-    documents = all_docs.join(assigned, topics.DOC_KEY, "left").select(
+    documents = topics.join_on_document(all_docs, assigned, "left").select(
         *topics.DOC_KEY, F.coalesce("lda_topic", F.lit(0)).alias("lda_topic"),
         F.coalesce("lda_topic_confidence", F.lit(1.0 / k)).alias("lda_topic_confidence"))
     documents = write_and_reload(documents, f"{work_dir}/assignments")
@@ -70,7 +70,7 @@ def tag_rows(topic_rows: DataFrame, fit: TopicFit, labels: DataFrame | None = No
     keyed = topic_rows.withColumn("text_hash", F.xxhash64("cleaned_text"))
     kw = fit.keywords.select("category", F.col("topic").alias("lda_topic"),
                              F.col("keywords").alias("lda_topic_keywords"))
-    out = keyed.join(fit.documents, topics.DOC_KEY).join(kw, ["category", "lda_topic"], "left")
+    out = topics.join_on_document(keyed, fit.documents).join(kw, ["category", "lda_topic"], "left")
     default_label = F.array_join(F.slice(F.split("lda_topic_keywords", ", "), 1, 3), ", ")
     if labels is not None:
         out = out.join(labels.select("category", "lda_topic", "topic_label"), ["category", "lda_topic"], "left")
