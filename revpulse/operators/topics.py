@@ -111,25 +111,39 @@ def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: n
     """Variational E-step for many documents at once.
 
     ``doc_index`` maps each document-term entry to its document, ``exp_elog_beta``
-    holds exp(E[log beta]) of the entry's term (entries x K). Returns the
-    documents' gamma (docs x K) and each entry's share ``cts * exp(E[log theta]) /
-    phinorm`` (entries x K) for the sufficient statistics.
+    holds exp(E[log beta]) of the entry's term (entries x K). Each document
+    stops on its own once its mean gamma change is under ``tol``; stopped
+    documents leave the working set. Returns the documents' gamma (docs x K)
+    and each entry's share ``cts * exp(E[log theta]) / phinorm`` (entries x K)
+    for the sufficient statistics.
     """
     k = exp_elog_beta.shape[1]
 
-    def per_doc(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(doc_index, weights=values[:, j], minlength=n_docs) for j in range(k)], axis=1)
+    def per_doc(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+        return np.stack([np.bincount(index, weights=values[:, j], minlength=n) for j in range(k)], axis=1)
+
+    def expected_theta(g: np.ndarray) -> np.ndarray:
+        return np.exp(digamma(g) - digamma(g.sum(axis=1))[:, None])
 
     gamma = np.full((n_docs, k), alpha) + np.bincount(doc_index, weights=cts, minlength=n_docs)[:, None] / k
+    active = np.arange(n_docs)
+    idx, c, beta, g = doc_index, cts, exp_elog_beta, gamma.copy()
     for _ in range(max_iter):
-        exp_theta = np.exp(digamma(gamma) - digamma(gamma.sum(axis=1))[:, None])
-        phinorm = (exp_theta[doc_index] * exp_elog_beta).sum(axis=1) + 1e-100
-        new_gamma = alpha + exp_theta * per_doc((cts / phinorm)[:, None] * exp_elog_beta)
-        change = np.abs(new_gamma - gamma).mean(axis=1)
-        gamma = new_gamma
-        if (change < tol).all():
+        exp_theta = expected_theta(g)
+        phinorm = (exp_theta[idx] * beta).sum(axis=1) + 1e-100
+        new = alpha + exp_theta * per_doc(idx, (c / phinorm)[:, None] * beta, len(active))
+        done = np.abs(new - g).mean(axis=1) < tol
+        g = new
+        gamma[active] = g
+        if done.all():
             break
-    exp_theta = np.exp(digamma(gamma) - digamma(gamma.sum(axis=1))[:, None])
+        if done.any():
+            keep = ~done
+            renumber = np.cumsum(keep) - 1
+            entries = keep[idx]
+            active, g = active[keep], g[keep]
+            idx, c, beta = renumber[idx[entries]], c[entries], beta[entries]
+    exp_theta = expected_theta(gamma)
     phinorm = (exp_theta[doc_index] * exp_elog_beta).sum(axis=1) + 1e-100
     share = (cts / phinorm)[:, None] * exp_theta[doc_index]
     return gamma, share

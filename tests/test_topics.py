@@ -38,11 +38,10 @@ def test_batched_estep_matches_one_document_at_a_time():
     doc_index = np.repeat(np.arange(n_docs), lengths)
     cts = rng.integers(1, 4, len(doc_index)).astype(float)
     beta = rng.uniform(0.01, 1.0, (len(doc_index), k))
-    gamma, share = topics._estep(doc_index, n_docs, cts, beta, 0.25, tol=1e-12, max_iter=500)
+    gamma, share = topics._estep(doc_index, n_docs, cts, beta, 0.25)
     for d in range(n_docs):
         rows = doc_index == d
-        assert np.allclose(gamma[d], _one_doc_estep(cts[rows], beta[rows], 0.25, tol=1e-12, max_iter=500),
-                           rtol=1e-8)
+        assert np.allclose(gamma[d], _one_doc_estep(cts[rows], beta[rows], 0.25), rtol=1e-12)
     assert share.shape == (len(doc_index), k)
 
 
