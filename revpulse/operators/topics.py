@@ -92,18 +92,13 @@ def doc_terms(docs: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """Digamma for positive arguments: recurrence up to 6, then the asymptotic series."""
-    x = np.array(x, dtype=np.float64)
-    out = np.zeros_like(x)
-    small = x < 6.0
-    while small.any():
-        out[small] -= 1.0 / x[small]
-        x[small] += 1.0
-        small = x < 6.0
-    inv = 1.0 / x
-    inv2 = inv * inv
+    """Digamma for positive arguments: shift by six with the recurrence, then the asymptotic series."""
+    x = np.asarray(x, dtype=np.float64)
+    shift = 1.0 / x + 1.0 / (x + 1) + 1.0 / (x + 2) + 1.0 / (x + 3) + 1.0 / (x + 4) + 1.0 / (x + 5)
+    y = x + 6.0
+    inv2 = 1.0 / (y * y)
     series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 / 132))))
-    return out + np.log(x) - 0.5 * inv - series
+    return np.log(y) - 0.5 / y - series - shift
 
 
 def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: np.ndarray, alpha: float,
