@@ -22,6 +22,7 @@ repeats the current iteration.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
@@ -232,35 +233,47 @@ def initial_lambda(vocab: DataFrame, k: int, seed: int) -> DataFrame:
     return vocab.select("category", "term", lam.alias("lam"))
 
 
-def corpus_by_document(terms: DataFrame) -> DataFrame:
+def corpus_by_document(terms: DataFrame, partitions: int) -> DataFrame:
     """Document-term rows hash-partitioned and sorted by the document key, checkpointed.
 
     The reliable checkpoint (in the session's shared checkpoint folder) keeps
     the partitioning and order, so every E-step that broadcasts lambda reads
     the corpus in place with no shuffle of it.
     """
-    return terms.repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY).checkpoint(eager=True)
+    return terms.repartition(partitions, *DOC_KEY).sortWithinPartitions(*DOC_KEY).checkpoint(eager=True)
 
 
-def lambda_fits_broadcast(vocab: DataFrame, k: int, limit_bytes: int) -> bool:
-    """Whether the topic-term table (one row per vocabulary term) is small enough to broadcast.
+@dataclass
+class CorpusSize:
+    """Sizes measured from the stored vocabulary, before the corpus is built."""
 
-    The size is measured from the stored vocabulary: rows times (k + k totals)
-    doubles plus the key strings and a per-row overhead.
-    """
-    row = vocab.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.length("term") + F.length("category")).alias("chars")).first()
-    estimated = (row["n"] or 0) * (16 * k + 64) + (row["chars"] or 0)
-    return estimated <= limit_bytes
+    terms: int        # vocabulary rows (one lambda row each)
+    chars: int        # characters of the vocabulary's category and term strings
+    max_entries: int  # upper bound on document-term rows: the sum of document frequencies
+
+    def lambda_bytes(self, k: int) -> int:
+        """Estimated size of the topic-term table: k values and k totals per row, keys, row overhead."""
+        return self.terms * (16 * k + 64) + self.chars
+
+    def partitions(self, rows_per_task: int, minimum: int) -> int:
+        """E-step tasks: sized by rows, since the per-row work (the inner loop) dominates, not bytes."""
+        return max(minimum, -(-self.max_entries // rows_per_task), 1)
+
+
+def corpus_size(vocab: DataFrame) -> CorpusSize:
+    row = vocab.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("term") + F.length("category")).alias("chars"),
+                    F.sum("doc_freq").alias("entries")).first()
+    return CorpusSize(int(row["n"] or 0), int(row["chars"] or 0), int(row["entries"] or 0))
 
 
 def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_iter: int = 20, seed: int = 42,
-            alpha: float | None = None, eta: float | None = None, broadcast: bool = False) -> DataFrame:
+            alpha: float | None = None, eta: float | None = None, broadcast: bool = False,
+            partitions: int | None = None) -> DataFrame:
     """Fit ``k`` topics per category; returns ``(category, term, lam)`` with ``lam`` the topic-term parameters.
 
     ``terms`` are document-term rows (``doc_terms``); with ``broadcast`` they
     must come from ``corpus_by_document`` and lambda is broadcast to them.
-    Priors default to 1/k.
+    ``partitions`` sets the E-step tasks of the shuffle plan. Priors default to 1/k.
     """
     spark = terms.sparkSession
     alpha = 1.0 / k if alpha is None else alpha
@@ -269,7 +282,7 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     initial_lambda(vocab, k, seed).write.mode("overwrite").parquet(path)
     lam = spark.read.parquet(path)
     for it in range(1, max_iter + 1):
-        stats = estep(terms, lam, alpha, "stats", k, broadcast)
+        stats = estep(terms, lam, alpha, "stats", k, broadcast, partitions)
         new = stats.groupBy("category", "term").agg(
             *[F.sum(F.col("stats")[i]).alias(f"_t{i}") for i in range(k)])
         new = new.select("category", "term", F.array(*[F.lit(eta) + F.col(f"_t{i}") for i in range(k)]).alias("lam"))
@@ -281,7 +294,8 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     return lam
 
 
-def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, broadcast: bool = False) -> DataFrame:
+def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, broadcast: bool = False,
+          partitions: int | None = None) -> DataFrame:
     """Run the E-step over document-term rows and emit ``stats`` or per-document ``gamma``.
 
     With ``broadcast`` the corpus keeps its document partitioning and order
@@ -292,7 +306,9 @@ def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, bro
     if broadcast:
         grouped = terms.join(F.broadcast(wide), ["category", "term"]).sortWithinPartitions(*DOC_KEY)
     else:
-        grouped = terms.join(wide, ["category", "term"]).repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY)
+        joined = terms.join(wide, ["category", "term"])
+        by_doc = joined.repartition(partitions, *DOC_KEY) if partitions else joined.repartition(*DOC_KEY)
+        grouped = by_doc.sortWithinPartitions(*DOC_KEY)
     schema = STATS_SCHEMA if emit == "stats" else GAMMA_SCHEMA
     cols = DOC_KEY + ["weight", "term", "cnt"] + [f"lam_{i}" for i in range(k)] + [f"lam_sum_{i}" for i in range(k)]
     return grouped.select(*cols).mapInPandas(_estep_partition(alpha, emit, k), schema)

@@ -23,6 +23,8 @@ MAX_ITER = 20
 SEED = 42
 # Largest topic-term table (estimated bytes) that is broadcast to the corpus.
 BROADCAST_LIMIT = 256 << 20
+# Document-term rows per E-step task.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass
@@ -37,20 +39,23 @@ class TopicFit:
 
 
 def fit_category_topics(topic_rows: DataFrame, work_dir: str, k: int = K_TOPICS, max_iter: int = MAX_ITER,
-                        seed: int = SEED, min_docs: int = 20, broadcast_limit: int = BROADCAST_LIMIT) -> TopicFit:
+                        seed: int = SEED, min_docs: int = 20, broadcast_limit: int = BROADCAST_LIMIT,
+                        rows_per_task: int = ROWS_PER_TASK) -> TopicFit:
     """Fit ``k`` topics per eligible category of ``topic_rows`` (rows with category and cleaned_text)."""
     docs = write_and_reload(topics.topic_documents(topic_rows, min_docs), f"{work_dir}/documents")
     vocab = write_and_reload(topics.term_counts(docs), f"{work_dir}/vocabulary")
-    broadcast = topics.lambda_fits_broadcast(vocab, k, broadcast_limit)
+    size = topics.corpus_size(vocab)
+    broadcast = size.lambda_bytes(k) <= broadcast_limit
+    partitions = size.partitions(rows_per_task, topic_rows.sparkSession.sparkContext.defaultParallelism)
     terms = topics.doc_terms(docs, vocab)
     if broadcast:
-        terms = topics.corpus_by_document(terms)
+        terms = topics.corpus_by_document(terms, partitions)
     else:
         terms = write_and_reload(terms, f"{work_dir}/doc_terms")
-    lam = topics.fit_lda(terms, vocab, work_dir, k, max_iter, seed, broadcast=broadcast)
+    lam = topics.fit_lda(terms, vocab, work_dir, k, max_iter, seed, broadcast=broadcast, partitions=partitions)
     weights = write_and_reload(topics.topic_weights(lam), f"{work_dir}/weights")
     keywords = write_and_reload(topics.topic_keywords(weights), f"{work_dir}/keywords")
-    gammas = topics.estep(terms, lam, 1.0 / k, "gamma", k, broadcast)
+    gammas = topics.estep(terms, lam, 1.0 / k, "gamma", k, broadcast, partitions)
     assigned = topics.assign_topics(gammas)
     fitted = vocab.select("category").distinct()
     all_docs = docs.select(*topics.DOC_KEY).join(fitted, "category")
