@@ -4,9 +4,9 @@ Exact search compares every document with every question, but never
 materializes the pairs: questions are shipped to the tasks in blocks whose
 size is computed and capped (``max_block_bytes``), each task scans its
 documents once per block with numpy and emits at most ``k`` candidates per
-question, and a final window keeps the ``k`` best per question. What crosses
-the shuffle is bounded by ``k x questions x tasks``, not documents x
-questions.
+question, and an exact two-stage top-k (salted buckets, then one window)
+keeps the ``k`` best per question. What crosses the shuffle is bounded by
+``k x questions x tasks``, not documents x questions.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revpulse.operators.ranking import top_n_per_group
 from revpulse.sources.tables import VECTOR_METADATA
 
 
@@ -138,9 +139,9 @@ def similarity_search(docs: DataFrame, questions: DataFrame, k: int = 10,
         block = q.filter(F.pmod(F.xxhash64("question_id"), F.lit(blocks)) == b) if blocks > 1 else q
         part = d.mapInPandas(_block_topk(block.toPandas(), k), CANDIDATE_SCHEMA)
         candidates = part if candidates is None else candidates.unionByName(part)
-    w = Window.partitionBy("question_id").orderBy("distance", "doc_id")
-    return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "distance")
+    top = top_n_per_group(candidates, ["question_id"], [F.col("distance"), F.col("doc_id")], k,
+                          salt=["doc_id"])
+    return top.select("question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "distance")
 
 
 PROMPT_TEMPLATE = (

@@ -27,11 +27,12 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revpulse.functions.text import ENGLISH_STOP_WORDS, topic_tokens
+from revpulse.operators.ranking import top_n_per_group
 
 DOC_KEY = ["category", "source", "review_id", "text_hash"]
 
@@ -315,17 +316,21 @@ def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, bro
 
 
 def topic_weights(lam: DataFrame) -> DataFrame:
-    """``(category, topic, term, weight)``: each topic's term distribution (lambda normalized per topic)."""
+    """``(category, topic, term, weight)``: each topic's term distribution (lambda normalized per topic).
+
+    Totals are an aggregate (partial sums before the shuffle) joined back, so
+    a category with a huge vocabulary is never gathered into one task.
+    """
     rows = lam.select("category", "term", F.posexplode("lam").alias("topic", "value"))
-    total = F.sum("value").over(Window.partitionBy("category", "topic"))
-    return rows.select("category", F.col("topic").cast("int").alias("topic"), "term",
-                       (F.col("value") / total).alias("weight"))
+    totals = rows.groupBy("category", "topic").agg(F.sum("value").alias("_total"))
+    return rows.join(totals, ["category", "topic"]).select(
+        "category", F.col("topic").cast("int").alias("topic"), "term", (F.col("value") / F.col("_total")).alias("weight"))
 
 
 def topic_keywords(weights: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of each topic, heaviest first (ties by term), joined by ', '."""
-    w = Window.partitionBy("category", "topic").orderBy(F.desc("weight"), F.asc("term"))
-    top = weights.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    top = top_n_per_group(weights, ["category", "topic"], [F.desc("weight"), F.asc("term")], n, "_r",
+                          salt=["term"])
     grouped = top.groupBy("category", "topic").agg(F.sort_array(F.collect_list(F.struct("_r", "term"))).alias("_t"))
     return grouped.select("category", "topic", F.array_join(F.transform("_t", lambda x: x["term"]), ", ").alias(
         "keywords"))
