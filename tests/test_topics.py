@@ -128,3 +128,15 @@ def test_assignment_is_first_most_likely_topic(spark, gamma, topic):
     row = topics.assign_topics(df).collect()[0]
     assert row["lda_topic"] == topic
     assert row["lda_topic_confidence"] == pytest.approx(max(gamma) / sum(gamma))
+
+
+def test_corpus_size_sets_broadcast_and_task_count(spark):
+    vocab = spark.createDataFrame([("cat", "ab", 3, 4), ("cat", "abcd", 600_000, 700_000)],
+                                  "category string, term string, doc_freq bigint, term_count bigint")
+    size = topics.corpus_size(vocab)
+    assert (size.terms, size.chars, size.max_entries) == (2, 12, 600_003)
+    assert size.lambda_bytes(5) == 2 * (16 * 5 + 64) + 12
+    assert size.partitions(250_000, 8) == 8
+    assert size.partitions(100_000, 2) == 7
+    empty = topics.corpus_size(vocab.limit(0))
+    assert empty.max_entries == 0 and empty.partitions(250_000, 0) == 1
