@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.text import strip_ws
 
-# A decimal number as Python's float() reads it (signs, decimals, exponents),
-# with surrounding white space allowed.
-NUMBER = r"^[\t\n\x{0B}\f\r ]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\t\n\x{0B}\f\r ]*$"
+# A decimal number: signs, decimals and exponents, without white space.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Numeric score of the three sentiment labels.
 LABEL_SCORES = {"Positive": 1, "Neutral": 0, "Negative": -1}
 
 
 def read_number(c: Column) -> Column:
-    """The text read as a double, or null when it is not a plain decimal number."""
-    return F.when(c.rlike(NUMBER), strip_ws(c).try_cast("double"))
+    """The text read as a double, white space around it ignored, or null when it is not a plain decimal number."""
+    return F.when(strip_ws(c).rlike(NUMBER), strip_ws(c).try_cast("double"))
 
 
 def truncated_rating_sentiment(rating: Column) -> Column:

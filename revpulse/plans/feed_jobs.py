@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.text import all_blank, has_text, joined_text
+from revpulse.functions.text import all_blank, has_text, is_blank, joined_text
 from revpulse.operators import dedup, feeds, models, signals, trends
 from revpulse.operators.trends import MARKETPLACE_PRESET, NEWS_PRESET, SOCIAL_PRESET
 from revpulse.plans.trend_jobs import outbox_message
@@ -227,13 +227,17 @@ def score_news_sentiment(spark: SparkSession, data_dir: str,
 
 def score_social_sentiment(spark: SparkSession, data_dir: str,
                            factory: Callable[[], object] = models.lexicon_sentiment) -> DataFrame:
-    """Lower-case label, top probability and -1/0/1 score of every social post, by the injected model."""
+    """Lower-case label, top probability and -1/0/1 score of every social post's whole text, by the injected model.
+
+    A post without text is neutral, with probability 0.
+    """
     p = Tables(spark, data_dir).social_posts
-    text = joined_text([F.col("title"), F.col("selftext")], " ", 500)
+    text = joined_text([F.col("title"), F.col("selftext")], " ")
     s = p.select("post_id", "category_label", text.alias("combined_text")).withColumn(
         "_s", models.sentiment(F.col("combined_text"), factory))
-    label = F.lower(F.col("_s.label"))
+    blank = is_blank(F.col("combined_text"))
+    label = F.when(blank, "neutral").otherwise(F.lower(F.col("_s.label")))
     return s.select("post_id", "category_label", label.alias("sentiment_label"),
-                    F.col("_s.confidence").alias("sentiment_confidence"),
+                    F.when(blank, 0.0).otherwise(F.col("_s.confidence")).alias("sentiment_confidence"),
                     F.when(label == "positive", 1).when(label == "negative", -1).otherwise(0).alias(
                         "sentiment_numeric"))

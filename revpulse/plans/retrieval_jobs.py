@@ -36,7 +36,8 @@ def embed_documents(spark: SparkSession, data_dir: str,
 def build_vector_index(tables: Tables, path: str, factory: Callable[[], object] = models.hashed_embedding) -> DataFrame:
     docs = rendered_documents(tables)
     indexed = docs.select(retrieval.document_id(F.col("kind"), F.col("text"), F.col("metadata")).alias("doc_id"),
-                          "kind", "text", models.embed(F.col("text"), factory).alias("vector"), "metadata")
+                          "kind", "text", "metadata").dropDuplicates(["doc_id"]).select(
+        "doc_id", "kind", "text", models.embed(F.col("text"), factory).alias("vector"), "metadata")
     return write_and_reload(indexed, path, partition_by=["kind"])
 
 

@@ -7,6 +7,7 @@ return the stored table, which also cuts the plan's lineage for later stages.
 
 from __future__ import annotations
 
+from functools import reduce
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,18 +196,17 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the review enrichment stages."""
+    """Row counts of the review enrichment stages; a stage without rows counts 0."""
     merged = merged_reviews(Tables(spark, data_dir))
-    parts = [
-        merged.select(F.lit("merged").alias("stage")),
-        sample_reviews(merged).select(F.lit("sampled").alias("stage")),
-        reviews.distinct_products(merged).select(F.lit("distinct_products").alias("stage")),
-        reviews.topic_input(merged).select(F.lit("topic_input").alias("stage")),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"))
+    stages = {
+        "merged": merged,
+        "sampled": sample_reviews(merged),
+        "distinct_products": reviews.distinct_products(merged),
+        "topic_input": reviews.topic_input(merged),
+    }
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
+              for stage, rows in stages.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ------------------------------------------------------------------ dashboard metrics

@@ -44,7 +44,7 @@ def normalized_label_score(x: str) -> str:
 
 
 def read_number(x: str) -> str:
-    return f"(CASE WHEN regexp_matches({x}, '{NUMBER}') THEN TRY_CAST({strip(x)} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_matches({strip(x)}, '{NUMBER}') THEN TRY_CAST({strip(x)} AS DOUBLE) END)"
 
 
 def review_day(x: str) -> str:

@@ -49,6 +49,16 @@ def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, patter
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
 
+def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """The folder to stream a stored table from, and the pattern of its files.
+
+    A table is one file among others in ``data_dir``, or a folder of part files.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (str(path), "*.parquet") if files.getFileStatus(path).isDirectory() else (data_dir, f"{table}.parquet")
+
+
 def _weekly_state(rows: DataFrame, ts: str) -> DataFrame:
     """Per (category, Monday week) row count, scored count and score sum, as streaming state."""
     return (rows.withWatermark(ts, WATERMARK)
@@ -117,7 +127,8 @@ def news_weekly_state(spark: SparkSession, landing: str, out_dir: str, pattern:
 
 def news_weekly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly news sentiment per category, maintained by a stream over the news history."""
-    return news_weekly_state(spark, data_dir, run_dir(spark, "news_weekly_stream"), "news_articles.parquet").result
+    landing, pattern = _table_files(spark, data_dir, "news_articles")
+    return news_weekly_state(spark, landing, run_dir(spark, "news_weekly_stream"), pattern).result
 
 
 def social_signal_stream(src: DataFrame) -> DataFrame:
@@ -153,7 +164,8 @@ def social_alert_state(spark: SparkSession, landing: str, out_dir: str, pattern:
 
 def social_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly social sentiment alerts maintained as posts arrive, late posts dropped behind the watermark."""
-    return social_alert_state(spark, data_dir, run_dir(spark, "social_alert_stream"), "social_posts.parquet").result
+    landing, pattern = _table_files(spark, data_dir, "social_posts")
+    return social_alert_state(spark, landing, run_dir(spark, "social_alert_stream"), pattern).result
 
 
 def ingest_news_stream(spark: SparkSession, tables: Tables, landing: str, out_dir: str, pattern: str = "*.parquet",
@@ -180,6 +192,7 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from revpulse.operators.feeds import NEWS_COLUMNS
 
     tables = Tables(spark, data_dir)
-    run = ingest_news_stream(spark, tables, data_dir, run_dir(spark, "feed_ingest_stream"), "feed_responses.parquet")
+    landing, pattern = _table_files(spark, data_dir, "feed_responses")
+    run = ingest_news_stream(spark, tables, landing, run_dir(spark, "feed_ingest_stream"), pattern)
     return run.result.select(*NEWS_COLUMNS)
 
