@@ -119,6 +119,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     ``component_id`` (the smallest ``doc_id`` it is connected with) and ``kept``
     (true for one row of each component, with that id).
 
+    Links are never wrong, but one can be missed: a text that is similar enough to
+    only one of thousands of near-copies may stay apart from them.
+
     A text of fewer words is one shingle. Null and empty texts have no shingle
     and no link. Null ids come after all others. Repeated rows are linked like
     other copies. An empty table gives an empty result. Other columns aren't read.

@@ -10,7 +10,8 @@ Texts are first cut so that this works in parallel. Every 100-byte string belong
 to the least hash among its 24-byte strings, and neighbours that share it form one
 piece of bounded length. Equal strings have equal hashes and so meet in one task.
 A piece that holds its hash once, and whose hash no other has, has no repeat, and only the first of equal
-pieces has to be sorted.
+pieces has to be sorted. Different pieces with one hash are sorted in one task, so
+its memory grows with the number of different surroundings of one phrase.
 """
 
 from __future__ import annotations
