@@ -3,10 +3,10 @@
 Exact search compares every document with every question, but never
 materializes the pairs: questions are shipped to the tasks in blocks whose
 size is computed and capped (``max_block_bytes``), each task scans its
-documents once per block with numpy and emits at most ``k`` candidates per
-question, and an exact two-stage top-k (salted buckets, then one window)
-keeps the ``k`` best per question. What crosses the shuffle is bounded by
-``k x questions x tasks``, not documents x questions.
+documents once per block with numpy, keeping the ``k`` best per question as it
+goes, and an exact two-stage top-k (salted buckets, then one window) merges the
+tasks' lists. What crosses the shuffle is bounded by ``k x questions x tasks``,
+not documents x questions. Blocks are searched and stored one after the other.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revpulse.operators.ranking import top_n_per_group
+from revpulse.sources.storage import run_dir, write_and_reload
 from revpulse.sources.tables import VECTOR_METADATA
 
 
@@ -75,15 +76,29 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _block_topk(questions: pd.DataFrame, k: int, chunk: int = 1024):
-    """A mapInPandas function: per batch of documents, the ``k`` nearest of each
-    question (more on ties), by Euclidean distance summed in index order."""
+def _nearest(found: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """Of candidates ``question, doc_id, distance``, the first ``k`` of each question by distance, then id."""
+    question, doc, distance = found
+    order = np.lexsort((doc, distance, question))
+    place = np.arange(len(order))
+    first = np.flatnonzero(np.diff(question[order], prepend=-1))
+    rank = place - np.repeat(first, np.diff(first, append=len(order)))
+    return [c[order[rank < k]] for c in found]
+
+
+def _block_topk(questions: pd.DataFrame, k: int, distance_bytes: int = 64 << 20):
+    """A mapInPandas function: the ``k`` documents of a task that are nearest to each question.
+
+    Euclidean distances are summed in index order. A distance that is not a
+    number counts as the largest. An array of distances takes about ``distance_bytes``.
+    """
     by_dim = {}
     for dim, grp in questions.groupby(questions["vector"].map(len)):
         by_dim[int(dim)] = (grp["question_id"].to_numpy(np.int64),
                             np.vstack(grp["vector"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {dim: [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)] for dim in by_dim}
         for pdf in batches:
             pdf = pdf[pdf["vector"].notna()]
             if pdf.empty:
@@ -95,7 +110,7 @@ def _block_topk(questions: pd.DataFrame, k: int, chunk: int = 1024):
                     continue
                 ids = sel["doc_id"].to_numpy(np.int64)
                 docs = np.vstack(sel["vector"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
-                out_q, out_d, out_v = [], [], []
+                chunk = max(1, min(1024, distance_bytes // (8 * len(qids))))
                 for s in range(0, len(ids), chunk):
                     dm = docs[s:s + chunk]
                     acc = np.zeros((dm.shape[0], qmat.shape[0]))
@@ -104,12 +119,11 @@ def _block_topk(questions: pd.DataFrame, k: int, chunk: int = 1024):
                         acc += diff * diff
                     kk = min(k, acc.shape[0])
                     cut = np.partition(acc, kk - 1, axis=0)[kk - 1]
-                    rows, cols = np.nonzero(acc <= cut[None, :])
-                    out_q.append(qids[cols])
-                    out_d.append(ids[s:s + chunk][rows])
-                    out_v.append(np.sqrt(acc[rows, cols]))
-                yield pd.DataFrame({"question_id": np.concatenate(out_q), "doc_id": np.concatenate(out_d),
-                                    "distance": np.concatenate(out_v)})
+                    rows, cols = np.nonzero((acc <= cut) | np.isnan(cut))
+                    near = cols, ids[s:s + chunk][rows], np.sqrt(acc[rows, cols])
+                    best[dim] = _nearest([np.concatenate(c) for c in zip(best[dim], near)], k)
+        for dim, (question, doc, distance) in best.items():
+            yield pd.DataFrame({"question_id": by_dim[dim][0][question], "doc_id": doc, "distance": distance})
 
     return run
 
@@ -134,13 +148,14 @@ def similarity_search(docs: DataFrame, questions: DataFrame, k: int = 10,
     per_question = 8 * max(int(stats["dim"] or 1), 1) + 64
     blocks = max(1, -(-stats["n"] * per_question // max_block_bytes))
     d = docs.select("doc_id", "vector")
-    candidates = None
+    top = None
     for b in range(blocks):
         block = q.filter(F.pmod(F.xxhash64("question_id"), F.lit(blocks)) == b) if blocks > 1 else q
-        part = d.mapInPandas(_block_topk(block.toPandas(), k), CANDIDATE_SCHEMA)
-        candidates = part if candidates is None else candidates.unionByName(part)
-    top = top_n_per_group(candidates, ["question_id"], [F.col("distance"), F.col("doc_id")], k,
-                          salt=["doc_id"])
+        candidates = d.mapInPandas(_block_topk(block.toPandas(), k), CANDIDATE_SCHEMA)
+        part = top_n_per_group(candidates, ["question_id"], [F.col("distance"), F.col("doc_id")], k, salt=["doc_id"])
+        if blocks > 1:
+            part = write_and_reload(part, run_dir(spark, "similarity_search"))
+        top = part if top is None else top.unionByName(part)
     return top.select("question_id", F.col("rank").cast("int").alias("rank"), "doc_id", "distance")
 
 

@@ -45,6 +45,7 @@ def _vectors(spark):
     docs.append((500, docs[0][1]))       # an exact tie with document 1
     docs.append((501, None))             # no vector
     docs.append((502, [1.0, 2.0]))       # a vector of another length
+    docs += [(i, [math.nan] * 4) for i in range(600, 603)]  # never near anything
     qs = [(q, rng.normal(size=4).round(2).tolist()) for q in range(1, 9)]
     qs.append((9, docs[0][1]))
     qs.append((10, None))
@@ -59,7 +60,7 @@ def _brute_force(docs, qs, k):
         if qv is None:
             continue
         cands = [(math.sqrt(sum((a - b) ** 2 for a, b in zip(v, qv))), did) for did, v in docs
-                 if v is not None and len(v) == len(qv)]
+                 if v is not None and len(v) == len(qv) and not math.isnan(v[0])]
         for rank, (dist, did) in enumerate(sorted(cands)[:k], 1):
             out.append((qid, rank, did, round(dist, 9)))
     return sorted(out)
