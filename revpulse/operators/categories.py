@@ -45,10 +45,10 @@ def classify_products(products: DataFrame, labels: Sequence[str],
 
 def categorize_products(merged: DataFrame, labels: Sequence[str],
                         factory: Callable[[], object] = models.keyword_zero_shot,
-                        rules=CATEGORY_KEYWORD_RULES, join_on: str = "cleaned_product") -> DataFrame:
+                        rules=CATEGORY_KEYWORD_RULES) -> DataFrame:
     """Every merged review with a category: shop products classified once, others unchanged."""
     preds = classify_products(distinct_products(merged), labels, factory, rules)
-    return attach_predictions(merged, preds, join_on)
+    return attach_predictions(merged, preds)
 
 
 def taxonomy_labels(taxonomy: DataFrame, max_labels: int = 1000) -> list[str]:

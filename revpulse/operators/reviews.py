@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revpulse.functions.dates import impute_date
 from revpulse.functions.sentiment import exact_rating_sentiment, truncated_rating_sentiment
 from revpulse.functions.text import ENGLISH_STOP_WORDS, ascii_scrub, clean_text, product_key
+from revpulse.sources.storage import run_dir, write_and_reload
 
 REVIEW_COLUMNS = ["review_id", "source", "product", "review_title", "review_text", "rating", "category",
                   "review_date", "sentiment_label"]
@@ -159,7 +160,8 @@ def stratified_sample(df: DataFrame, keys: Sequence[str], ratio: Decimal | str =
     group is cut into hash-ordered buckets of about ``bucket_rows`` rows:
     buckets that fall wholly below the cut are kept without ranking, buckets
     above it are dropped, and only the one bucket the cut runs through is
-    ranked by a window.
+    ranked by a window. Group sizes are stored before rows join them, and the
+    later steps shuffle on group and bucket, so a hot group is split throughout.
     """
     keys = list(keys)
     ratio = Decimal(str(ratio))
@@ -172,36 +174,38 @@ def stratified_sample(df: DataFrame, keys: Sequence[str], ratio: Decimal | str =
         F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(ratio))).cast("bigint").alias("_k"),
         F.ceil(F.col("_n") / F.lit(bucket_rows)).cast("bigint").alias("_s"),
     )
+    sizes = write_and_reload(sizes, run_dir(df.sparkSession, "sample_sizes"))
     bucket = F.expr("least(_h div (9223372036854775807L div _s), _s - 1)")
-    rows = rows.join(sizes, keys).withColumn("_b", bucket)
-    buckets = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
-    before = F.coalesce(F.sum("_c").over(Window.partitionBy(*keys).orderBy("_b")
+    # As one column, the group is a new key to Spark: it shuffles again instead of keeping a group in one task.
+    rows = rows.join(sizes, keys).withColumn("_b", bucket).withColumn("_g", F.struct(*keys))
+    buckets = rows.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
+    before = F.coalesce(F.sum("_c").over(Window.partitionBy("_g").orderBy("_b")
                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     buckets = buckets.withColumn("_before", before).filter(F.col("_before") < F.col("_k")).select(
-        *keys, "_b", (F.col("_before") + F.col("_c") <= F.col("_k")).alias("_full"),
+        "_g", "_b", (F.col("_before") + F.col("_c") <= F.col("_k")).alias("_full"),
         (F.col("_k") - F.col("_before")).alias("_need"),
     )
-    kept = rows.drop("_k", "_s").join(buckets, keys + ["_b"])
+    kept = rows.drop("_k", "_s").join(buckets, ["_g", "_b"])
     full = kept.filter(F.col("_full")).select(*cols)
-    rank = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_h"))
+    rank = F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_h"))
     partial = kept.filter(~F.col("_full")).withColumn("_r", rank).filter(F.col("_r") <= F.col("_need")).select(*cols)
     return full.unionByName(partial)
 
 
-def attach_predictions(reviews: DataFrame, predictions: DataFrame, join_on: str = "cleaned_product") -> DataFrame:
+def attach_predictions(reviews: DataFrame, predictions: DataFrame) -> DataFrame:
     """Shop rows get ``cleaned_product`` and the prediction joined on it, replacing
     ``category``; other rows keep their category with null key and confidence.
 
-    ``join_on='product'`` joins on the raw product text instead, so only the
-    product variant that was classified gets a category.
+    Predictions are stored first, so that Spark can split the join where one
+    product has very many reviews.
     """
     shop = reviews.filter(is_shop(F.col("source"))).withColumn("cleaned_product", product_key(F.col("product")))
     other = reviews.filter(~is_shop(F.col("source"))).withColumn("cleaned_product", _null()).withColumn(
         "confidence", F.lit(None).cast("double"))
     preds = predictions.select(F.col("cleaned_product").alias("_key"), F.col("category").alias("_category"),
                                F.col("confidence").cast("double").alias("_confidence"))
-    key = F.col("cleaned_product") if join_on == "cleaned_product" else F.col("product")
-    joined = shop.join(preds, key == F.col("_key"), "left").withColumn("category", F.col("_category")).withColumn(
+    preds = write_and_reload(preds, run_dir(reviews.sparkSession, "product_predictions"))
+    joined = shop.join(preds, F.col("cleaned_product") == F.col("_key"), "left").withColumn("category", F.col("_category")).withColumn(
         "confidence", F.col("_confidence")).drop("_key", "_category", "_confidence")
     return joined.unionByName(other.select(*joined.columns))
 

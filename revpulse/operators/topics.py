@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from revpulse.functions.text import ENGLISH_STOP_WORDS, topic_tokens
 from revpulse.operators.ranking import top_n_per_group
+from revpulse.sources.storage import run_dir, write_and_reload
 
 DOC_KEY = ["category", "source", "review_id", "text_hash"]
 
@@ -45,17 +46,18 @@ def topic_documents(topic_rows: DataFrame, min_docs: int = 20,
     """Documents of eligible categories with their terms (unigrams and adjacent bigrams).
 
     Repeated rows of one review become one document with a ``weight``; each
-    copy still counts as a document everywhere.
+    copy still counts as a document everywhere. Rows are grouped by document
+    before they meet the stored list of categories, so no task gets a whole
+    category.
     """
-    eligible = topic_rows.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs")).filter(
-        F.col("n_docs") >= min_docs)
+    eligible = write_and_reload(topic_rows.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs")).filter(
+        F.col("n_docs") >= min_docs), run_dir(topic_rows.sparkSession, "eligible_categories"))
     words = list(stop_words)
     tokens = F.filter(topic_tokens(F.col("cleaned_text")), lambda t: ~t.isin(words))
-    docs = topic_rows.join(eligible, "category").select(
-        "category", "source", "review_id", F.xxhash64("cleaned_text").alias("text_hash"), "n_docs",
-        tokens.alias("tokens"))
-    docs = docs.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("weight"), F.first("tokens").alias("tokens"),
-                                      F.first("n_docs").alias("n_docs"))
+    docs = topic_rows.select("category", "source", "review_id", F.xxhash64("cleaned_text").alias("text_hash"),
+                             tokens.alias("tokens"))
+    docs = docs.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("weight"), F.first("tokens").alias("tokens")).join(
+        eligible, "category")
     nxt = F.slice(F.col("tokens"), 2, F.greatest(F.size("tokens"), F.lit(1)))
     bigrams = F.array_compact(F.zip_with(F.col("tokens"), nxt, lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b))))
     return docs.withColumn("terms", F.concat(F.col("tokens"), bigrams)).drop("tokens")
