@@ -96,7 +96,8 @@ def product_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _message(feed: str, series: DataFrame, preset, path: str, batch_id: str, empty_batch: bool = False) -> None:
     msg = outbox_message(feed, series, preset)
     if empty_batch:
-        msg = msg.withColumn("status", F.lit("empty_batch"))
+        none = F.filter("alerts", lambda a: F.lit(False))
+        msg = msg.withColumns({"status": F.lit("empty_batch"), "alert_count": F.lit(0).cast("long"), "alerts": none})
     msg.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 

@@ -73,8 +73,26 @@ def social_series(tables: Tables) -> DataFrame:
 
 
 def news_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spikes and reversals of weekly news sentiment over the whole history."""
-    return trends.alerts_from_series(news_series(Tables(spark, data_dir)), NEWS_PRESET)
+    """Spikes and reversals of weekly news sentiment over the whole history.
+
+    How many articles have an unreadable publish time, and so don't count, is written to a report.
+    """
+    tables = Tables(spark, data_dir)
+    write_table(signals.unreadable_publish_times(tables.news_articles), run_dir(spark, "news_alerts") + "/report")
+    return trends.alerts_from_series(news_series(tables), NEWS_PRESET)
+
+
+def category_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and week, how much happier customers are than the news: review minus news sentiment."""
+    def side(weekly: DataFrame, name: str, count: str) -> DataFrame:
+        return weekly.select("category", "week", F.col("weekly_sentiment").alias(name), F.col("n_scored").alias(count))
+
+    news = trends.weekly_sentiment(signals.news_signal(Tables(spark, data_dir).news_articles), "day", "category", "score")
+    both = side(weekly_category_sentiment(spark, data_dir), "review_sentiment", "n_reviews").join(
+        side(news, "news_sentiment", "n_articles"), ["category", "week"], "full")
+    return both.select("category", "week", "review_sentiment", "news_sentiment",
+                       (F.col("review_sentiment") - F.col("news_sentiment")).alias("gap"),
+                       *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_reviews", "n_articles")))
 
 
 def marketplace_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,5 +80,18 @@ FROM (SELECT DISTINCT {q.utc_date('created_date')} AS day FROM social_posts WHER
 NEWS_WEEKLY_STREAM = f"""WITH {q.series(NEWS_SIGNAL)}
 SELECT category, week, weekly_sentiment, n_rows, n_scored FROM weekly"""
 
+SOCIAL_WEEKS_BACKFILL = f"""WITH {q.series(SOCIAL_SIGNAL)}
+SELECT category, week, n_rows, n_scored, CAST(coalesce(round(weekly_sentiment * n_scored), 0) AS BIGINT) AS score_sum,
+       weekly_sentiment
+FROM weekly"""
+
+CATEGORY_SENTIMENT_GAP = f"""
+WITH r AS (WITH {q.series(MARKET_SIGNAL)} SELECT * FROM weekly),
+n AS (WITH {q.series(NEWS_SIGNAL)} SELECT * FROM weekly)
+SELECT category, week, r.weekly_sentiment AS review_sentiment, n.weekly_sentiment AS news_sentiment,
+       r.weekly_sentiment - n.weekly_sentiment AS gap, coalesce(r.n_scored, 0) AS n_reviews,
+       coalesce(n.n_scored, 0) AS n_articles
+FROM r FULL JOIN n USING (category, week)"""
+
 SOCIAL_ALERT_STREAM = f"""WITH {q.series(SOCIAL_SIGNAL)}
 {q.alerts('series', 0.3, 0.3)}"""

@@ -4,8 +4,8 @@ A history is its base (for example the exported news table) together with a
 folder of appended batches, one ``batch=<id>`` subfolder per run or stream
 micro-batch. Appends never rewrite the base. Writing a batch overwrites only
 that batch's own folder, so replaying a run or micro-batch after a failure
-replaces its earlier attempt instead of adding rows twice, and each write is
-committed as a whole by Spark's file committer.
+replaces its earlier attempt instead of adding rows twice. Readers see a batch
+only once Spark has marked its folder as complete, so never a part of it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class AppendHistory:
     def __init__(self, spark: SparkSession, schema: T.StructType, delta_path: str,
                  base: Sequence[DataFrame] = ()):
@@ -31,16 +25,19 @@ class AppendHistory:
         self.delta_path = delta_path.rstrip("/")
         self.base = list(base)
 
-    def batches(self, before: str | None = None) -> DataFrame:
-        """Appended rows, optionally only those of batches whose id sorts before ``before``."""
-        cols = [f.name for f in self.schema.fields]
-        if not path_exists(self.spark, self.delta_path):
+    def batch_ids(self) -> list[str]:
+        """The ids of all complete batches, in order: one per run, so a short list."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.delta_path}/batch=*/_SUCCESS")
+        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(s.getPath().getParent().getName().removeprefix("batch=") for s in found or ())
+
+    def batches(self, before: str | None = None, since: str = "") -> DataFrame:
+        """Rows of complete batches whose ids sort from ``since`` on and before ``before``."""
+        paths = [f"{self.delta_path}/batch={i}" for i in self.batch_ids()
+                 if i >= since and (before is None or i < before)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
-        df = self.spark.read.schema(full).option("basePath", self.delta_path).parquet(self.delta_path)
-        if before is not None:
-            df = df.filter(F.col("batch") < before)
-        return df.select(*cols)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The whole history: base rows (repeats kept) and appended rows."""

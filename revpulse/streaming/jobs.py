@@ -1,45 +1,38 @@
 """Structured Streaming jobs: weekly sentiment state, streaming alerts and feed ingestion.
 
 All three read a landing location of Parquet files as a file stream and keep
-their progress in a checkpoint folder, so a restart resumes where the last
-committed micro-batch ended. Output goes through ``foreachBatch`` into
-tables keyed by micro-batch id: a micro-batch replayed after a failure
-overwrites its own earlier output instead of adding to it.
-
-Weekly buckets are Monday-starting seven-day event-time windows (epoch
-windows start on a Thursday, hence the four-day offset) kept in Spark's state
-store behind a 14-day watermark; rows behind the watermark are dropped and
-counted in the query progress.
+their progress in a checkpoint folder, so a restart with the same state folder
+resumes where the last committed micro-batch ended. Output goes through
+``foreachBatch`` into batches keyed by micro-batch id: a micro-batch replayed
+after a failure replaces its own earlier output instead of adding to it.
+
+Weekly buckets hold sums, which add up over micro-batches. So each micro-batch
+stores the sums of its own rows, and the state never has to fit in memory. With
+them it stores a report of its rows and its latest event time, by which later
+micro-batches tell rows that are too late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revpulse.functions.dates import parse_instant, utc_date
+from revpulse.functions.dates import parse_instant, utc_date, week_start
 from revpulse.functions.sentiment import label_score
 from revpulse.operators import models, trends
 from revpulse.operators.trends import SOCIAL_PRESET
-from revpulse.sources.history import path_exists
-from revpulse.sources.storage import run_dir
+from revpulse.sources.history import AppendHistory
+from revpulse.sources.storage import run_dir, write_table
 from revpulse.sources.tables import SCHEMAS, Tables
 
-WATERMARK = "14 days"
-WEEK = ("7 days", "7 days", "4 days")
-
-
-@dataclass
-class StreamRun:
-    """What a streaming run produced and what it dropped."""
-
-    result: DataFrame
-    rows_dropped_late: int
-    observed: dict
+LATE_DAYS = 14
+WEEKS = T.StructType().add("category", "string").add("week", "date").add("n_rows", "long").add("n_scored", "long").add(
+    "score_sum", "long")
+REPORT = T.StructType().add("rows", "long").add("unusable", "long").add("late", "long").add("latest", "timestamp")
+REBUILT = "-rebuilt"
 
 
 def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, pattern: str = "*.parquet",
@@ -59,117 +52,124 @@ def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, s
     return (str(path), "*.parquet") if files.getFileStatus(path).isDirectory() else (data_dir, f"{table}.parquet")
 
 
-def _weekly_state(rows: DataFrame, ts: str) -> DataFrame:
-    """Per (category, Monday week) row count, scored count and score sum, as streaming state."""
-    return (rows.withWatermark(ts, WATERMARK)
-            .groupBy(F.window(ts, *WEEK).alias("w"), "category")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count("score").alias("n_scored"),
-                 F.sum("score").alias("score_sum")))
+def _stored(spark: SparkSession, state_dir: str) -> tuple[AppendHistory, AppendHistory]:
+    """The week sums and the reports of all micro-batches of a stream."""
+    return AppendHistory(spark, WEEKS, f"{state_dir}/weeks"), AppendHistory(spark, REPORT, f"{state_dir}/reports")
 
 
-def _store_updates(path: str) -> Callable[[DataFrame, int], None]:
-    def store(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("category", utc_date(F.col("w.start")).alias("week"), "n_rows", "n_scored", "score_sum")
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+def _week_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("category", week_start(utc_date(F.col("ts"))).alias("week")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("score").alias("n_scored"),
+        F.coalesce(F.sum("score"), F.lit(0)).cast("long").alias("score_sum"))
 
-    return store
 
+def stored_weeks(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The weekly buckets of a stream: ``category, week, n_rows, n_scored, score_sum, weekly_sentiment``.
 
-def stored_weeks(spark: SparkSession, path: str) -> DataFrame:
-    """Latest stored value of every (category, week): later micro-batches win."""
-    schema = T.StructType([T.StructField("category", T.StringType()), T.StructField("week", T.DateType()),
-                           T.StructField("n_rows", T.LongType()), T.StructField("n_scored", T.LongType()),
-                           T.StructField("score_sum", T.LongType()), T.StructField("batch", T.StringType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch")
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    last = df.groupBy("category", "week").agg(F.max_by(F.struct("n_rows", "n_scored", "score_sum"), "batch").alias("v"))
-    return last.select("category", "week", "v.n_rows", "v.n_scored", "v.score_sum")
+    They are the sums over all micro-batches since the last rebuild.
+    """
+    weeks, _ = _stored(spark, state_dir)
+    rebuilt = max((i for i in weeks.batch_ids() if i.endswith(REBUILT)), default="")
+    return weeks.batches(since=rebuilt).groupBy("category", "week").agg(
+        *(F.sum(c).alias(c) for c in ("n_rows", "n_scored", "score_sum"))).withColumn(
+        "weekly_sentiment", F.try_divide(F.col("score_sum").cast("double"), F.col("n_scored")))
 
 
-def weekly_from_stored(stored: DataFrame) -> DataFrame:
-    return stored.select("category", "week", F.try_divide(F.col("score_sum").cast("double"), F.col("n_scored")).alias(
-        "weekly_sentiment"), "n_rows", "n_scored")
+def stream_report(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row over all micro-batches: how many rows arrived, were unusable, or came too late, and the latest event time."""
+    return _stored(spark, state_dir)[1].batches().agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "unusable", "late")), F.max("latest").alias("latest"))
 
 
-def _run(query_builder, checkpoint: str, name: str):
-    q = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
-    q.awaitTermination()
-    progress = q.recentProgress
-    dropped = sum(int(op.numRowsDroppedByWatermark) for p in progress for op in p.stateOperators)
-    observed: dict = {}
-    for p in progress:
-        for metric, row in (p.observedMetrics or {}).items():
-            for k, v in row.asDict().items():
-                observed[f"{metric}.{k}"] = observed.get(f"{metric}.{k}", 0) + (v or 0)
-    return dropped, observed
+def keep_weeks(src: DataFrame, ts: Column, category: Column, score: Column, usable: Column, state_dir: str) -> None:
+    """Add what has newly arrived in a stream to its stored weekly buckets.
+
+    Rows without a time or category, or that are not ``usable``, don't count. Nor
+    do rows more than 14 days behind the latest event time of earlier
+    micro-batches. Both are counted in the stream's report.
+    """
+    spark = src.sparkSession
+    weeks, reports = _stored(spark, state_dir)
+    signal = src.select(ts.alias("ts"), category.alias("category"), score.alias("score"), usable.alias("usable"))
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch_id = f"{number:012d}"
+        latest = reports.batches(before=batch_id).agg(F.date_format(F.max("latest"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        late = F.lit(False) if latest is None else (
+            F.col("ts") < F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS"))
+        good = F.coalesce(F.col("usable") & F.col("ts").isNotNull() & (F.col("category") != ""), F.lit(False))
+        rows = batch.withColumn("good", good).withColumn("late", F.col("good") & late)
+        weeks.write_batch(_week_sums(rows.where("good and not late")), batch_id)
+        reports.write_batch(rows.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("good")).alias("unusable"),
+            F.count_if("late").alias("late"), F.max(F.when(F.col("good"), F.col("ts"))).alias("latest")), batch_id)
 
+    _finish(signal.writeStream.foreachBatch(store), state_dir)
 
-def _report(spark: SparkSession, path: str, dropped: int, observed: dict) -> None:
-    row = {"rows_dropped_late": int(dropped), **{k: int(v) for k, v in observed.items()}}
-    spark.createDataFrame([row]).write.mode("append").json(path)
 
+def _finish(writer, state_dir: str) -> None:
+    """Run a stream over all that has arrived."""
+    writer.option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-def news_weekly_state(spark: SparkSession, landing: str, out_dir: str, pattern: str = "*.parquet") -> StreamRun:
-    """Keep weekly news sentiment per category up to date from a stream of news history files."""
-    src = _file_stream(spark, landing, SCHEMAS["news_articles"], pattern)
-    rows = src.select(parse_instant(F.col("published_at")).alias("ts"), "category",
-                      label_score(F.col("sentiment_label")).alias("score"))
-    rows = rows.observe("news_input", F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("ts").isNull()).alias("unreadable_published_at"))
-    kept = rows.filter(F.col("ts").isNotNull() & F.col("category").isNotNull() & (F.col("category") != ""))
-    weeks = f"{out_dir}/weeks"
-    writer = _weekly_state(kept, "ts").writeStream.outputMode("update").foreachBatch(_store_updates(weeks))
-    dropped, observed = _run(writer, f"{out_dir}/_checkpoint", "news_weekly_state")
-    _report(spark, f"{out_dir}/reports", dropped, observed)
-    return StreamRun(weekly_from_stored(stored_weeks(spark, weeks)), dropped, observed)
 
+def news_weekly_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Weekly news sentiment per category, maintained by a stream over the news history.
 
-def news_weekly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly news sentiment per category, maintained by a stream over the news history."""
+    With the same ``state_dir``, the next call reads only what has arrived since.
+    """
+    state_dir = state_dir or run_dir(spark, "news_weekly_stream")
     landing, pattern = _table_files(spark, data_dir, "news_articles")
-    return news_weekly_state(spark, landing, run_dir(spark, "news_weekly_stream"), pattern).result
+    keep_weeks(_file_stream(spark, landing, SCHEMAS["news_articles"], pattern), parse_instant(F.col("published_at")),
+               F.col("category"), label_score(F.col("sentiment_label")), F.lit(True), state_dir)
+    return stored_weeks(spark, state_dir).select("category", "week", "weekly_sentiment", "n_rows", "n_scored")
 
 
-def social_signal_stream(src: DataFrame) -> DataFrame:
-    rows = src.filter(F.col("created_date").isNotNull() & F.col("sentiment_label").isNotNull()
-                      & F.col("category_label").isNotNull() & (F.col("category_label") != ""))
-    return rows.select(F.col("created_date").alias("ts"), F.col("category_label").alias("category"),
-                       label_score(F.col("sentiment_label"), normalize=True).alias("score"))
+def _social_columns() -> tuple[Column, Column, Column, Column]:
+    """Event time, category, score and usability of a social post."""
+    return (F.col("created_date"), F.col("category_label"), label_score(F.col("sentiment_label"), normalize=True),
+            F.col("sentiment_label").isNotNull())
 
 
-def _alerts_over(stored: DataFrame, spike: float, shift: float) -> DataFrame:
-    weekly = weekly_from_stored(stored)
-    return trends.classify_alerts(trends.sentiment_deltas(trends.rolling_sentiment(weekly)), spike, shift)
+def _stored_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Write and return the alerts over all stored weeks of the social stream."""
+    series = trends.sentiment_deltas(trends.rolling_sentiment(stored_weeks(spark, state_dir)))
+    alerts = trends.classify_alerts(series, SOCIAL_PRESET.spike, SOCIAL_PRESET.shift)
+    write_table(alerts, f"{state_dir}/alerts")
+    return alerts
 
 
-def social_alert_state(spark: SparkSession, landing: str, out_dir: str, pattern: str = "*.parquet") -> StreamRun:
-    """Weekly social sentiment state from a stream of posts; alerts over all stored weeks."""
-    src = _file_stream(spark, landing, SCHEMAS["social_posts"], pattern)
-    weeks = f"{out_dir}/weeks"
-    store = _store_updates(weeks)
+def social_alert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Weekly social sentiment alerts maintained as posts arrive; posts that come too late are dropped and counted.
 
-    def store_and_alert(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        alerts = _alerts_over(stored_weeks(spark, weeks), SOCIAL_PRESET.spike, SOCIAL_PRESET.shift)
-        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    With the same ``state_dir``, the next call reads only what has arrived since.
+    Alerts are judged once per call, over all stored weeks.
+    """
+    state_dir = state_dir or run_dir(spark, "social_alert_stream")
+    landing, pattern = _table_files(spark, data_dir, "social_posts")
+    keep_weeks(_file_stream(spark, landing, SCHEMAS["social_posts"], pattern), *_social_columns(), state_dir)
+    return _stored_alerts(spark, state_dir)
 
-    writer = _weekly_state(social_signal_stream(src), "ts").writeStream.outputMode("update").foreachBatch(
-        store_and_alert)
-    dropped, observed = _run(writer, f"{out_dir}/_checkpoint", "social_alert_state")
-    _report(spark, f"{out_dir}/reports", dropped, observed)
-    result = _alerts_over(stored_weeks(spark, weeks), SOCIAL_PRESET.spike, SOCIAL_PRESET.shift)
-    return StreamRun(result, dropped, observed)
 
+def social_weeks_backfill(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rebuild the weekly buckets of the social stream from all posts, late and corrected ones included.
 
-def social_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly social sentiment alerts maintained as posts arrive, late posts dropped behind the watermark."""
-    landing, pattern = _table_files(spark, data_dir, "social_posts")
-    return social_alert_state(spark, landing, run_dir(spark, "social_alert_stream"), pattern).result
+    The rebuilt weeks replace the stored ones as a whole once they are complete,
+    and a later run of the stream adds to them. So run the stream first if posts
+    have arrived that it hasn't read: it would add those again.
+    """
+    state_dir = state_dir or run_dir(spark, "social_weeks_backfill")
+    ts, category, score, usable = _social_columns()
+    posts = Tables(spark, data_dir).social_posts.where(usable & ts.isNotNull() & (category != "")).select(
+        ts.alias("ts"), category.alias("category"), score.alias("score"))
+    weeks, _ = _stored(spark, state_dir)
+    last = max(weeks.batch_ids(), default="")
+    weeks.write_batch(_week_sums(posts), last.removesuffix(REBUILT) + REBUILT)
+    _stored_alerts(spark, state_dir)
+    return stored_weeks(spark, state_dir)
 
 
 def ingest_news_stream(spark: SparkSession, tables: Tables, landing: str, out_dir: str, pattern: str = "*.parquet",
-                       factory: Callable[[], object] = models.lexicon_sentiment) -> StreamRun:
+                       factory: Callable[[], object] = models.lexicon_sentiment) -> DataFrame:
     """Ingest landed news responses drop by drop: each micro-batch runs one news refresh.
 
     The micro-batch id is the refresh's batch id, so a replayed micro-batch
@@ -182,17 +182,19 @@ def ingest_news_stream(spark: SparkSession, tables: Tables, landing: str, out_di
     def process(batch: DataFrame, batch_id: int) -> None:
         refresh_news(spark, tables, out_dir, f"{batch_id:012d}", factory, responses=batch)
 
-    dropped, observed = _run(src.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint", "news_ingest")
-    appended = news_history(spark, tables, out_dir).batches()
-    return StreamRun(appended, dropped, observed)
+    _finish(src.writeStream.foreachBatch(process), out_dir)
+    return news_history(spark, tables, out_dir).batches()
+
 
+def feed_ingest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """News articles appended by incrementally ingesting the landed responses.
 
-def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News articles appended by incrementally ingesting the landed responses."""
+    With the same ``state_dir``, the next call reads only what has arrived since.
+    """
     from revpulse.operators.feeds import NEWS_COLUMNS
 
     tables = Tables(spark, data_dir)
     landing, pattern = _table_files(spark, data_dir, "feed_responses")
-    run = ingest_news_stream(spark, tables, landing, run_dir(spark, "feed_ingest_stream"), pattern)
-    return run.result.select(*NEWS_COLUMNS)
+    state_dir = state_dir or run_dir(spark, "feed_ingest_stream")
+    return ingest_news_stream(spark, tables, landing, state_dir, pattern).select(*NEWS_COLUMNS)
 

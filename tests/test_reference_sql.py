@@ -82,6 +82,8 @@ CASES = [
 
 STREAM_CASES = [
     ("news_weekly_stream", streaming_jobs.news_weekly_stream, trend_sql.NEWS_WEEKLY_STREAM),
+    ("social_weeks_backfill", streaming_jobs.social_weeks_backfill, trend_sql.SOCIAL_WEEKS_BACKFILL),
+    ("category_sentiment_gap", trend_jobs.category_sentiment_gap, trend_sql.CATEGORY_SENTIMENT_GAP),
     ("social_alert_stream", streaming_jobs.social_alert_stream, trend_sql.SOCIAL_ALERT_STREAM),
 ]
 
