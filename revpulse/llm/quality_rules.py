@@ -48,11 +48,11 @@ def n_repeat_words(tokens: Column) -> Column:
     Windows are compared by 64-bit hashes. Texts whose windows all differ are
     told by one pass; only the others sort theirs.
     """
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3),
-                          lambda i: F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)))
+    windows = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))),
+                          lambda word, i: F.xxhash64(word, F.get(tokens, i + 1), F.get(tokens, i + 2)))
 
     def covered(own: Column) -> Column:
-        in_order = F.array_sort(F.transform(own, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        in_order = F.sort_array(F.transform(own, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         repeated = let(in_order, lambda s: F.filter(s, lambda x, j: (
             (F.get(s, j - 1)["h"] == x["h"]) | F.coalesce(F.get(s, j + 1)["h"] == x["h"], F.lit(False)))))
         places = F.sort_array(F.transform(repeated, lambda x: x["i"]))
