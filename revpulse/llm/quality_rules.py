@@ -4,7 +4,8 @@ Five counts describe a text. Two fixed rules reject very short and very
 repetitive texts. The others are judged against their own kind: within each
 language and source, the minimum covariance determinant finds the centre and
 spread of the tightest half of the documents, which junk can't shift, and a
-document far from it in Mahalanobis distance is rejected.
+document far from it in Mahalanobis distance is rejected. Where a kind has too few
+documents to show its spread, they are held against a larger one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ FIXED = 1000  # statistics are whole thousandths, so sums are exact and reruns a
 CUTOFF = 33.4  # chi-square with 4 degrees of freedom: one clean document in a million is farther out
 HALF_SPREAD = 2.11  # the covariance of a normal sample over that of its tightest half, in 4 dimensions
 MIN_CELL = 100
+FEW = 70  # n documents, fewer than MIN_CELL, look tighter than they are: by 1 + (FEW / n)**2 in normal samples
 
 
 def n_symbols(text: Column) -> Column:
@@ -101,14 +103,15 @@ def _distance(rows: DataFrame) -> DataFrame:
         *(f"y_{a}" for a in names))
 
 
-def _estimate(sums: DataFrame, spread: float) -> DataFrame:
-    """Per cell, the centre and the Cholesky factor of the covariance, from counts and sums of products."""
+def _estimate(sums: DataFrame) -> DataFrame:
+    """Per cell, the centre and the Cholesky factor of the covariance, from counts and sums of products of its half."""
     names = list(TOLERANCES)
-    out = sums.select("cell", "n", *(F.col(f"s_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]),
+    few = F.when(F.col("all") < MIN_CELL, 1 + (FEW / F.col("all")) ** 2).otherwise(1.0)
+    out = sums.select("cell", "n", (HALF_SPREAD * few).alias("spread"), *(F.col(f"s_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]),
                       *((F.col(f"s_{a}") / F.col("n")).alias(f"m_{a}") for a in names))
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            value = spread * (F.col(f"s_{a}_{b}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}"))
+            value = F.col("spread") * (F.col(f"s_{a}_{b}") / F.col("n") - F.col(f"m_{a}") * F.col(f"m_{b}"))
             if a == b:
                 value = F.greatest(value, F.lit(0.0)) + (TOLERANCES[a] * FIXED) ** 2
             for c in names[:j]:
@@ -140,15 +143,37 @@ def tightest_half(vectors: DataFrame, max_steps: int = 20) -> DataFrame:
             *(v.alias(k) for k, v in products.items()))
         inner = (rings.withColumn("before", F.sum("n").over(upto) - F.col("n"))
                  .withColumn("all", F.sum("n").over(Window.partitionBy("cell"))).where("2 * before < all"))
-        sums = inner.groupBy("cell").agg(F.sum("n").alias("n"), *(
+        sums = inner.groupBy("cell").agg(F.sum("n").alias("n"), F.max("all").alias("all"), *(
             F.sum(c).alias(c) for c in [*(f"s_{a}" for a in names), *products]))
-        now = stored(_estimate(sums, HALF_SPREAD), "outlier_centres")
+        now = stored(_estimate(sums), "outlier_centres")
         if now.exceptAll(last).isEmpty():
             break
         last = now
     return now
 
 
+def comparison_cells(sizes: DataFrame) -> DataFrame:
+    """``lang, source, cell, judged``: the cells in which the documents of each language and source count.
+
+    ``sizes`` has a row ``lang, source, count`` for each. Documents are judged in one
+    cell, the first of these with ``MIN_CELL`` documents: their source in their
+    language, the small sources of the language, the language, and all documents,
+    however few. They also count in the larger cells in which others are judged.
+    """
+    small = F.col("count") < MIN_CELL
+    own = F.to_json(F.struct("lang", F.when(~small, F.col("source")).alias("source"), small.alias("pooled")))
+    levels = sizes.withColumns({"own": own, "language": F.to_json(F.struct("lang")), "everything": F.lit("all")})
+    for level in ("own", "language"):
+        levels = levels.withColumn(f"{level}_size", F.sum("count").over(Window.partitionBy(level)))
+    judged_in = F.when(F.col("own_size") >= MIN_CELL, F.col("own")).when(
+        F.col("language_size") >= MIN_CELL, F.col("language")).otherwise(F.col("everything"))
+    levels = stored(levels.select("lang", "source", judged_in.alias("judged_in"),
+                                  F.explode(F.array("own", "language", "everything")).alias("cell")), "outlier_levels")
+    used = levels.select(F.col("judged_in").alias("cell")).distinct()
+    return levels.join(used, "cell", "left_semi").select(
+        "lang", "source", "cell", (F.col("cell") == F.col("judged_in")).alias("judged"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Which documents do the quality rules reject?
 
@@ -157,9 +182,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the words in repeated windows) and ``kept``.
 
     Languages and sources are judged apart; a null is a value of its own. Sources
-    with under 100 documents in a language are judged together, and where those
-    are still fewer, there is nothing to compare with and the fixed rules alone
-    decide. A null or empty text has no words and is rejected. Repeated rows get
+    with under 100 documents in a language are judged together. Where those are
+    still fewer, they are judged against their whole language, and in a language
+    with under 100 documents against all documents. A null or empty text has no words and is rejected. Repeated rows get
     the same verdict. An empty table gives an empty result. Other columns aren't
     read, so their names don't matter.
     """
@@ -167,15 +192,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     stats = stored(_vector(stats.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))), "text_statistics")
     sizes = stored(stats.where("not base_failed").groupBy("lang", "source").count(), "outlier_cells")
-    small = F.col("count") < MIN_CELL
-    cells = sizes.withColumn("cell", F.to_json(F.struct(
-        "lang", F.when(~small, F.col("source")).alias("source"), small.alias("pooled"))))
-    cells = stored(cells.withColumn("size", F.sum("count").over(Window.partitionBy("cell")))
-                   .where(F.col("size") >= MIN_CELL).select("lang", "source", "cell"), "outlier_cells")
+    cells = stored(comparison_cells(sizes), "outlier_cells")
     same = stats["lang"].eqNullSafe(cells["lang"]) & stats["source"].eqNullSafe(cells["source"])
-    vectors = stored(stats.where("not base_failed").join(cells, same).select("row", "cell", *TOLERANCES),
+    vectors = stored(stats.where("not base_failed").join(cells, same).select("row", "cell", "judged", *TOLERANCES),
                      "outlier_vectors")
-    far = stored(_distance(vectors.join(tightest_half(vectors), "cell")).where(F.col("distance") > CUTOFF)
+    far = stored(_distance(vectors.where("judged").join(tightest_half(vectors), "cell")).where(F.col("distance") > CUTOFF)
                  .select("row", F.lit(True).alias("far")), "outliers")
     return stats.join(far, "row", "left").select(
         "row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -181,6 +181,22 @@ def test_quality_rules_reject_junk_only(documents):
     assert got[2003].n_repeat_words == 200 and got[2001].n_words == 0
 
 
+def test_quality_rules_judge_small_groups_too(documents):
+    def good(n, *kind):
+        return [(prose(rng.randint(60, 300)), *kind) for _ in range(n)]
+
+    def junk(*kind):  # made up: prose with symbols after each word
+        return [(" ".join(w + "$$$" for w in prose(100).split()), *kind)]
+
+    large = good(300, "en", "large")
+    tables = [(large + good(20, "en", "small") + good(5, "is", "small"), junk("en", "small") + junk("is", "small")),
+              (good(30, "en", "s"), junk("en", "s"))]
+    for clean, bad in tables:
+        got = {r.doc_id: r.kept for r in quality_rules.judge_quality(
+            documents([(i, *row) for i, row in enumerate(clean + bad)])).collect()}
+        assert got == {i: i < len(clean) for i in range(len(clean + bad))}
+
+
 def test_classifier_learns_and_scores_every_text(spark, documents):
     rows = [(i, prose(100) if i % 2 else "$$$ ### " * 40) for i in range(200)] + [(900, None), (901, "")]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(5, None)], "doc_id long, quality int")
