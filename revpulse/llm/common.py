@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revpulse.sources.storage import run_dir, write_and_reload
 
+FILE_ROWS_BITS = 33  # a file has fewer than 2**33 rows
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -17,13 +18,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def with_row(docs: DataFrame) -> DataFrame:
+def with_row(docs: DataFrame, name: str = "row") -> DataFrame:
     """Add ``row``, a key for each row's place in a stored table.
 
-    The key is the same each time the same files are read, so it tells apart
-    rows that repeat a ``doc_id``. ``docs`` must come straight from files.
+    The key is made of the number of the row's file, in order of their names, and
+    its place in that file. So it is the same each time the same files are read,
+    however Spark splits them, and tells apart rows that repeat a ``doc_id``.
+    ``docs`` must come straight from Parquet files.
     """
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    files = docs.sparkSession.createDataFrame(
+        [(path, number) for number, path in enumerate(sorted(docs.inputFiles()))], "_file string, _file_number long")
+    placed = docs.withColumns({name: docs.metadataColumn("_metadata")["row_index"], "_file": F.input_file_name()})
+    number = F.coalesce("_file_number", F.raise_error(F.concat(F.lit("not among the table's files: "), "_file")).cast("long"))
+    return placed.join(F.broadcast(files), "_file", "left").withColumn(
+        name, F.shiftleft(number, FILE_ROWS_BITS) + F.col(name)).drop("_file", "_file_number")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -89,7 +89,7 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS, fingerprin
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest ``doc_id``."""
     kept = exact_duplicates(docs).where("kept").select(F.col("row").alias("_kept_row"))
-    return docs.withColumn("_kept_row", F.monotonically_increasing_id()).join(kept, "_kept_row", "left_semi").select(
+    return with_row(docs, "_kept_row").join(kept, "_kept_row", "left_semi").select(
         *docs.columns)
 
 

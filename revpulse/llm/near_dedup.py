@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest ``doc_id``."""
     kept = near_duplicates(docs, **options).where("kept").select(F.col("row").alias("_near_row"))
-    return docs.withColumn("_near_row", F.monotonically_increasing_id()).join(kept, "_near_row", "left_semi").select(
+    return with_row(docs, "_near_row").join(kept, "_near_row", "left_semi").select(
         *docs.columns)
 
 

@@ -206,7 +206,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the quality rules reject."""
     kept = judge_quality(docs).where("kept").select(F.col("row").alias("_quality_row"))
-    return docs.withColumn("_quality_row", F.monotonically_increasing_id()).join(
+    return with_row(docs, "_quality_row").join(
         kept, "_quality_row", "left_semi").select(*docs.columns)
 
 

@@ -145,7 +145,7 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
     copies = mix_sources(docs, **options).where("copies > 0").select(F.col("row").alias("_mix_row"), "copies")
     again = copies.select("_mix_row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_mix_copy"))
-    return docs.withColumn("_mix_row", F.monotonically_increasing_id()).join(again, "_mix_row").select(*docs.columns)
+    return with_row(docs, "_mix_row").join(again, "_mix_row").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revpulse.llm import (chat_format, exact_dedup, language_model, near_dedup, packing, quality_classifier,
                           quality_rules, repeated_spans, source_mixing, token_counts)
+from revpulse.llm.common import with_row
 
 rng = random.Random(3)
 VOCAB = ["".join(rng.choice("abcdeéß") for _ in range(rng.randint(1, 8))) for _ in range(400)]
@@ -55,6 +56,19 @@ def test_equal_texts_share_a_name_even_when_fingerprints_collide(documents, odd_
     assert exact_dedup.drop_exact_duplicates(docs).columns == docs.columns
 
 
+def test_row_keys_do_not_depend_on_splits(spark, tmp_path):
+    path = str(tmp_path / "a b%20é")
+    spark.range(3000).repartition(3).write.option("parquet.block.size", 1024).parquet(path)
+    found = []
+    for size in ("1k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found.append({r.id: r.key for r in with_row(spark.read.parquet(path), "key").collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and len(set(found[0].values())) == 3000
+
+
 def test_near_duplicates_match_all_pairs(documents, odd_rows):
     def shingles(text):
         w = lowered(text).encode().split()
