@@ -22,7 +22,7 @@ MAX_REPEAT_PERCENT = 50
 # The statistics that are judged, and how far each may stray on its own: these
 # tolerances are added to the estimated spread, as most documents have no symbol
 # and no repeated line at all.
-TOLERANCES = {"symbols": 0.03, "word_length": 0.1, "repeats": 0.15, "dup_lines": 0.3}
+TOLERANCES = {"symbols": 0.03, "word_length": 0.1, "repeats": 0.075, "dup_lines": 0.3}
 FIXED = 1000  # statistics are whole thousandths, so sums are exact and reruns agree
 CUTOFF = 33.4  # chi-square with 4 degrees of freedom: one clean document in a million is farther out
 HALF_SPREAD = 2.11  # the covariance of a normal sample over that of its tightest half, in 4 dimensions

@@ -195,6 +195,16 @@ def test_quality_rules_reject_junk_only(documents):
     assert got[2003].n_repeat_words == 200 and got[2001].n_words == 0
 
 
+def test_quality_rules_reject_unusual_repeats_below_the_fixed_limit(documents):
+    def repeating(n):  # made up: n of 200 words are said twice
+        again = prose(n)
+        return f"{prose(200 - 2 * n)} {again} {again}"
+
+    texts = [*(prose(200) for _ in range(150)), *(repeating(n) for n in (5, 10, 20, 30)), repeating(46)]
+    got = {r.doc_id: r for r in quality_rules.judge_quality(documents(list(enumerate(texts)))).collect()}
+    assert not got[154].base_failed and [i for i, r in got.items() if not r.kept] == [154]
+
+
 def test_quality_rules_judge_small_groups_too(documents):
     def good(n, *kind):
         return [(prose(rng.randint(60, 300)), *kind) for _ in range(n)]
