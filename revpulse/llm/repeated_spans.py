@@ -10,8 +10,9 @@ Texts are first cut so that this works in parallel. Every 100-byte string belong
 to the least hash among its 24-byte strings, and neighbours that share it form one
 piece of bounded length. Equal strings have equal hashes and so meet in one task.
 A piece that holds its hash once, and whose hash no other has, has no repeat, and only the first of equal
-pieces has to be sorted. Different pieces with one hash are sorted in one task, so
-its memory grows with the number of different surroundings of one phrase.
+pieces has to be sorted. Different pieces with one hash are sorted in one task. Where
+a phrase has more different surroundings than a task can hold, the 100-byte strings
+of its pieces are dealt out by hashes of their own and compared one by one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SEED = 24
 MOST = 128  # starts in one piece
 SORTED_TOGETHER = 1000  # pieces, on average; few enough for a processor cache
 
+CROWD = 10_000  # different pieces with one hash that are still sorted in one task
+
 
 def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each piece: its start, how many 100-byte strings start in it, its hash, and if it has that hash twice."""
@@ -101,7 +104,23 @@ def later_repeats(group: pd.DataFrame) -> pd.DataFrame:
     return found.groupby(run).agg(row=("row", "first"), start=("start", "first"), size=("start", "size"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def later_strings(firsts: DataFrame) -> DataFrame:
+    """What ``later_repeats`` finds, for any number of pieces: ``row, start, size``, a row for each string.
+
+    Only strings that share a 64-bit hash with another are compared in full.
+    """
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)).alias("at")
+    strings = firsts.select("first.*", "piece", at).select(
+        "doc_id", "row", (F.col("start") + F.col("at")).alias("start"),
+        F.substring(F.col("piece"), F.col("at") + 1, F.lit(LENGTH)).alias("string")).withColumn("hash", F.xxhash64("string"))
+    shared = stored(strings.groupBy("hash").count().where("count > 1").select("hash"), "shared_strings")
+    again = stored(strings.join(shared, "hash", "left_semi").drop("hash"), "repeated_strings")
+    place = F.struct("doc_id", "row", "start")
+    earliest = stored(again.groupBy("string").agg(F.min(place).alias("earliest")), "first_strings")
+    return again.join(earliest, "string").where(place != F.col("earliest")).select("row", "start", F.lit(1).alias("size"))
+
+
+def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``row, start, size``: where 100-byte strings start that also start earlier in ``docs``.
 
     Earlier is a smaller ``doc_id`` (null last), then an earlier row, then an earlier place in
@@ -143,14 +162,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "row", "start", (F.octet_length("piece") - LENGTH + 1).alias("size"))
     # Pieces that equal all others of their hash have no further repeat.
     mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).join(shared, "seed").where("kinds > 1 or twice")
-    unsorted = stored(firsts.join(stored(mixed.select("seed"), "mixed_seeds"), "seed", "left_semi"), "mixed_pieces")
-    groups = max(1, unsorted.count() // SORTED_TOGETHER)
-    sorted_out = unsorted.select(F.pmod("seed", F.lit(groups)).alias("group"), "first.*", "piece").repartition(
+    mixed = stored(mixed.select("seed", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")
+    unsorted = stored(firsts.join(mixed, "seed"), "mixed_pieces")
+    few, many = unsorted.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+    groups = max(1, few // SORTED_TOGETHER)
+    sorted_out = unsorted.where("not crowded").select(F.pmod("seed", F.lit(groups)).alias("group"), "first.*", "piece").repartition(
         groups // 8 + 1, "group").groupBy("group").applyInPandas(later_repeats, "row long, start int, size int")
-    return copies.unionByName(sorted_out)
+    found = copies.unionByName(sorted_out)
+    return found.unionByName(later_strings(unsorted.where("crowded"))) if many else found
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every text without the bytes of 100-byte strings that occur earlier.
 
     Returns one row per input row: ``row``, ``doc_id``, ``n_bytes``, ``n_removed``,
@@ -180,8 +202,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = with_row(docs).select(
         "row", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
         F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("text"))
-    spans = stored(repeated_spans(rows).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans")),
-                   "repeated_spans")
+    spans = stored(repeated_spans(rows, crowd).groupBy("row").agg(
+        F.collect_list(F.struct("start", "size")).alias("spans")), "repeated_spans")
     return rows.join(spans, "row", "left").select(
         "row", F.expr("nullif(doc_id, 9223372036854775807)").alias("doc_id"), "text", "spans").mapInArrow(
         strip, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

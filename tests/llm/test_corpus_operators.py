@@ -102,6 +102,14 @@ def test_repeated_spans_match_a_scan(documents, odd_rows):
         assert (got[doc_id].n_removed, got[doc_id].kept) == (int(gone.sum()), kept), doc_id
 
 
+def test_phrases_with_many_surroundings_match_the_sort(documents, odd_rows):
+    phrase = prose(40)
+    docs = documents(odd_rows + [(100 + i, f"{prose(30)} {phrase} {prose(30)}") for i in range(30)])
+    in_tasks, dealt_out = (collected(repeated_spans.remove_repeats(docs, **options), "row", "n_removed", "n_spans", "kept")
+                           for options in ({}, {"crowd": 1}))
+    assert in_tasks == dealt_out and sum(r.n_removed >= len(phrase.encode()) for r in dealt_out) >= 29
+
+
 def test_suffixes_are_sorted():
     raw, order = repeated_spans.sorted_suffixes([b"banana", b"ananas", b"a"])
     suffixes = [raw[i:].tobytes().split(b"\0")[0] for i in order]
