@@ -18,20 +18,40 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def with_row(docs: DataFrame, name: str = "row") -> DataFrame:
-    """Add ``row``, a key for each row's place in a stored table.
+    """Add ``name``, a key for each row's place in a stored table, in place of a column of that name.
 
     The key is made of the number of the row's file, in order of their names, and
     its place in that file. So it is the same each time the same files are read,
     however Spark splits them, and tells apart rows that repeat a ``doc_id``.
     ``docs`` must come straight from Parquet files.
     """
+    path, number = unused(docs, "file"), unused(docs, "file_number")
     files = docs.sparkSession.createDataFrame(
-        [(path, number) for number, path in enumerate(sorted(docs.inputFiles()))], "_file string, _file_number long")
-    placed = docs.withColumns({name: docs.metadataColumn("_metadata")["row_index"], "_file": F.input_file_name()})
-    number = F.coalesce("_file_number", F.raise_error(F.concat(F.lit("not among the table's files: "), "_file")).cast("long"))
-    return placed.join(F.broadcast(files), "_file", "left").withColumn(
-        name, F.shiftleft(number, FILE_ROWS_BITS) + F.col(name)).drop("_file", "_file_number")
+        [(file, place) for place, file in enumerate(sorted(docs.inputFiles()))], f"`{path}` string, `{number}` long")
+    placed = docs.withColumns({name: docs.metadataColumn("_metadata")["row_index"], path: F.input_file_name()})
+    known = F.coalesce(number, F.raise_error(F.concat(F.lit("not among the table's files: "), path)).cast("long"))
+    return placed.join(files, path, "left").withColumn(
+        name, F.shiftleft(known, FILE_ROWS_BITS) + F.col(name)).drop(path, number)
+
+
+def rows_kept(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key, as ``with_row`` gives it, is in the column ``row`` of ``rows``; once for each time."""
+    key = unused(docs, "row_key")
+    return with_row(docs, key).join(rows.select(F.col("row").alias(key)), key).select(*map(quoted, docs.columns))
+
+
+def quoted(name: str) -> Column:
+    """The column of that exact name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm.common import ascii_lower, read_documents, stored, with_row
+from revpulse.llm.common import ascii_lower, read_documents, rows_kept, stored, with_row
 
 BLOCK_CHARS = 4096
 
@@ -88,9 +88,7 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS, fingerprin
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest ``doc_id``."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("row").alias("_kept_row"))
-    return with_row(docs, "_kept_row").join(kept, "_kept_row", "left_semi").select(
-        *docs.columns)
+    return rows_kept(docs, exact_duplicates(docs).where("kept"))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

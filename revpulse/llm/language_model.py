@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm.common import read_documents, stored, with_row
+from revpulse.llm.common import read_documents, stored, unused, with_row
 from revpulse.llm.shingles import chunks, mix, word_hashes
 
 BLOCK_DOCS = 4096
@@ -80,19 +80,24 @@ def _requests(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def _answers(requests: DataFrame) -> DataFrame:
-    """The same rows with the whole corpus's ``counts``, and one row of totals per shard, of block -1."""
+    """The whole corpus's ``counts`` of the keys each block asked for, in their order, and one row of totals per shard, of block -1.
+
+    A block that Spark read in several splits has asked once for each; it gets one answer.
+    """
     def count(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
         own = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
-        _, which = np.unique(np.concatenate(parts), return_inverse=True)
+        keys, which = np.unique(np.concatenate(parts), return_inverse=True)
         sums = np.bincount(which, weights=own)
-        found = np.split(sums[which].astype("<u4"), np.cumsum([len(p) for p in parts])[:-1])
+        blocks, of = np.unique(table["block"].to_numpy(), return_inverse=True)
+        asked = np.unique(np.repeat(of, [len(p) for p in parts]) * len(keys) + which)
+        found = np.split(sums[asked % len(keys)].astype("<u4"), np.searchsorted(asked, np.arange(1, len(blocks)) * len(keys)))
         totals = [int(x.sum()) for x in (sums, sums > 0, sums == 1, sums == 2)]
         size, shard = table["size"][0].as_py(), table["shard"][0].as_py()
         return pa.table({
-            "block": pa.array([*table["block"].to_pylist(), -1], pa.int64()),
-            "size": pa.array([size] * (len(parts) + 1), pa.int32()),
-            "shard": pa.array([shard] * (len(parts) + 1), pa.int32()),
+            "block": pa.array([*blocks.tolist(), -1], pa.int64()),
+            "size": pa.array([size] * (len(blocks) + 1), pa.int32()),
+            "shard": pa.array([shard] * (len(blocks) + 1), pa.int32()),
             "counts": pa.array([*(f.tobytes() for f in found), None], pa.binary()),
             "totals": pa.array([*(None for _ in found), totals], pa.list_(pa.int64()))})
 
@@ -113,9 +118,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     nothing is learned from, every token is unknown with probability 1. An empty
     table gives an empty result. Other columns are read by ``learn`` only.
     """
-    rows = with_row(docs.withColumn("learn", F.coalesce(learn, F.lit(False)))).select(
-        F.floor(F.col("row") / BLOCK_DOCS).alias("block"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("text"), "learn")
+    row, known = unused(docs, "row"), unused(docs, "learn")
+    rows = with_row(docs.withColumn(known, F.coalesce(learn, F.lit(False))), row).select(
+        F.floor(F.col(row) / BLOCK_DOCS).alias("block"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("text"), F.col(known).alias("learn"))
     shards = max(1, -(-docs.count() // BLOCK_DOCS))
     answers = stored(_answers(_requests(rows, shards)), "gram_counts")
     total, distinct, once, twice = (int(x or 0) for x in answers.where("block = -1 and size = 1").agg(

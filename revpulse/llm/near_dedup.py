@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm.common import read_documents, stored, with_row
+from revpulse.llm.common import read_documents, rows_kept, stored, with_row
 from revpulse.llm.components import connected_components
 from revpulse.llm.shingles import mix, shingle_sets
 from revpulse.worker_cache import once_per_worker
@@ -160,9 +160,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest ``doc_id``."""
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("row").alias("_near_row"))
-    return with_row(docs, "_near_row").join(kept, "_near_row", "left_semi").select(
-        *docs.columns)
+    return rows_kept(docs, near_duplicates(docs, **options).where("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revpulse.llm.common import let, read_documents, stored, with_row, words
+from revpulse.llm.common import let, read_documents, rows_kept, stored, with_row, words
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -205,9 +205,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the quality rules reject."""
-    kept = judge_quality(docs).where("kept").select(F.col("row").alias("_quality_row"))
-    return with_row(docs, "_quality_row").join(
-        kept, "_quality_row", "left_semi").select(*docs.columns)
+    return rows_kept(docs, judge_quality(docs).where("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

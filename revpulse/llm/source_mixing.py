@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revpulse.llm.common import read_documents, stored, with_row, words
+from revpulse.llm.common import read_documents, rows_kept, stored, with_row, words
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
@@ -143,9 +143,8 @@ def mix_sources(docs: DataFrame, prior: str | None = None, weights=MIX_WEIGHTS,
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
-    copies = mix_sources(docs, **options).where("copies > 0").select(F.col("row").alias("_mix_row"), "copies")
-    again = copies.select("_mix_row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_mix_copy"))
-    return with_row(docs, "_mix_row").join(again, "_mix_row").select(*docs.columns)
+    copies = mix_sources(docs, **options).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rows_kept(docs, copies)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,3 +245,29 @@ def test_empty_tables_give_empty_results(spark, documents):
                    language_model.score_texts(docs, F.lit(True)), quality_classifier.score_quality(docs, labels, F.lit(True)),
                    packing.pack_documents(docs, token_counts.default_tokenizer())):
         assert result.count() == 0
+
+
+def test_scores_do_not_depend_on_splits(spark, tmp_path):
+    path, texts = str(tmp_path / "t"), [(i, prose(rng.randint(0, 30))) for i in range(2000)]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.option("parquet.block.size", 1024).parquet(path)
+    found = []
+    for size in ("4k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            docs = spark.read.parquet(path)
+            found.append((docs.rdd.getNumPartitions(), collected(language_model.score_texts(docs, F.col("doc_id") % 3 > 0), "*")))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0][0] > found[1][0] and found[0][1] == found[1][1]
+
+
+@pytest.mark.parametrize("drop", [quality_rules.drop_rejected, exact_dedup.drop_exact_duplicates,
+                                  near_dedup.drop_near_duplicates, source_mixing.apply_mix])
+def test_stages_keep_all_columns_whatever_their_names(spark, tmp_path, drop):
+    extra = ["file", "_file", "file_number", "_file_number", "row", "row_key", "kept", "a.b"]
+    rows = [(i, prose(80), "en", "s", *extra) for i in range(40)]
+    path = str(tmp_path / "t")
+    spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *extra]).write.parquet(path)
+    got = drop(spark.read.parquet(path))
+    assert got.columns == ["doc_id", "text", "lang", "source", *extra]
+    assert {tuple(r) for r in got.collect()} <= set(rows) and got.count() >= 30
