@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,10 @@ def with_row(docs: DataFrame, name: str = "row") -> DataFrame:
     ``docs`` must come straight from Parquet files.
     """
     path, number = unused(docs, "file"), unused(docs, "file_number")
-    files = docs.sparkSession.createDataFrame(
-        [(file, place) for place, file in enumerate(sorted(docs.inputFiles()))], f"`{path}` string, `{number}` long")
+    names = sorted(docs.inputFiles())
+    # From an Arrow table, Spark knows its size and so whether to broadcast it.
+    files = docs.sparkSession.createDataFrame(pa.table({
+        path: pa.array(names, pa.string()), number: pa.array(range(len(names)), pa.int64())}))
     placed = docs.withColumns({name: docs.metadataColumn("_metadata")["row_index"], path: F.input_file_name()})
     known = F.coalesce(number, F.raise_error(F.concat(F.lit("not among the table's files: "), path)).cast("long"))
     return placed.join(files, path, "left").withColumn(
