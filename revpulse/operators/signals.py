@@ -36,13 +36,13 @@ def news_time_checked(news_articles: DataFrame) -> DataFrame:
     return news_articles.withColumn("published_ts", parse_instant(F.col("published_at")))
 
 
-def news_signal(news_articles: DataFrame) -> DataFrame:
-    """News history rows with a readable publish time and a category; every repeat counts."""
+def news_signal(news_articles: DataFrame, *also: str) -> DataFrame:
+    """News history rows with a readable publish time and a category; every repeat counts. Columns ``also`` are kept."""
     return (
-        news_time_checked(news_articles.select("published_at", "category", "sentiment_label"))
+        news_time_checked(news_articles.select("published_at", "category", "sentiment_label", *also))
         .filter(F.col("published_ts").isNotNull() & _present("category"))
         .select(utc_date(F.col("published_ts")).alias("day"), "category",
-                label_score(F.col("sentiment_label")).alias("score"))
+                label_score(F.col("sentiment_label")).alias("score"), *also)
     )
 
 

@@ -3,14 +3,14 @@ marketplace and social histories, and raise alerts with one outbox message
 per run.
 
 Refresh runs write under a run folder: ``quarantine/``, the feed's appended
-history batches, ``outbox/`` and ``reports/``. A run is identified by a batch
+history batches, ``outbox/`` and ``reports/``. Give a feed's runs the same
+``state_dir`` to let each go on from the one before. A run is identified by a batch
 id; running it again with the same id replaces its earlier output, and a new
 run adds only what the history lacks.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,13 @@ from pyspark.sql import functions as F
 from revpulse.functions.text import all_blank, has_text, is_blank, joined_text
 from revpulse.operators import dedup, feeds, models, signals, trends
 from revpulse.operators.trends import MARKETPLACE_PRESET, NEWS_PRESET, SOCIAL_PRESET
-from revpulse.plans.trend_jobs import outbox_message
+from revpulse.plans.trend_jobs import new_batch_id, outbox_message
 from revpulse.sources import responses as rsp
 from revpulse.sources.history import AppendHistory
 from revpulse.sources.storage import run_dir
 from revpulse.sources.tables import SCHEMAS, Tables
 
 
-def new_batch_id() -> str:
-    """A batch id that sorts after every earlier one."""
-    return f"{time.time_ns():020d}"
-
-
 # ------------------------------------------------------------------ parsing
 
 
@@ -126,9 +121,9 @@ def refresh_news(spark: SparkSession, tables: Tables, out_dir: str, batch_id: st
     return appended.select(*feeds.NEWS_COLUMNS)
 
 
-def news_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_feed_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """New categorized, scored articles from the landed news responses, appended to the history."""
-    return refresh_news(spark, Tables(spark, data_dir), run_dir(spark, "news_feed_refresh"))
+    return refresh_news(spark, Tables(spark, data_dir), state_dir or run_dir(spark, "news_feed_refresh"))
 
 
 def news_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +149,9 @@ def refresh_marketplace(spark: SparkSession, tables: Tables, out_dir: str, batch
     return appended.select(*feeds.LISTING_COLUMNS)
 
 
-def marketplace_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketplace_feed_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Top search hits paired with landed reviews, deduplicated within the run, scored and appended."""
-    return refresh_marketplace(spark, Tables(spark, data_dir), run_dir(spark, "marketplace_feed_refresh"))
+    return refresh_marketplace(spark, Tables(spark, data_dir), state_dir or run_dir(spark, "marketplace_feed_refresh"))
 
 
 def refresh_social(spark: SparkSession, tables: Tables, out_dir: str, batch_id: str | None = None,
@@ -173,9 +168,9 @@ def refresh_social(spark: SparkSession, tables: Tables, out_dir: str, batch_id:
     return snapshot
 
 
-def social_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def social_feed_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Categorized, scored posts of the landed social searches, replacing the snapshot."""
-    return refresh_social(spark, Tables(spark, data_dir), run_dir(spark, "social_feed_refresh"))
+    return refresh_social(spark, Tables(spark, data_dir), state_dir or run_dir(spark, "social_feed_refresh"))
 
 
 # ------------------------------------------------------------------ history cleaning and scoring

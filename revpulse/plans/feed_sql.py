@@ -120,3 +120,19 @@ DEDUP_LISTING_REVIEWS = f"""
 SELECT asin, review_text, category, keyword_used, rating, review_date, collected_at, sentiment_label FROM (
 {_first_by_collection('listing_reviews', ['asin', 'review_text'], 'product_search', 'keyword_used', _LISTING_REST)}
 ) x"""
+
+DAILY_NEWS_RUNS = f"""
+WITH articles AS (SELECT {q.utc_date('collected_at')} AS run_date, url FROM ({PARSE_NEWS_RESPONSES})),
+firsts AS (
+  SELECT url, min(run_date) AS run_date FROM articles
+  WHERE url IS NOT NULL AND url NOT IN (SELECT url FROM news_articles WHERE url IS NOT NULL) GROUP BY url),
+runs AS (
+  SELECT {q.utc_date('collected_at')} AS run_date, count(*) AS responses,
+         count(*) FILTER (response_id IN (SELECT response_id FROM ({FAILED_RESPONSES}))) AS failed
+  FROM feed_responses WHERE feed = 'news' GROUP BY 1),
+counted AS (
+  SELECT *, (SELECT count(*) FROM articles a WHERE a.run_date = r.run_date) AS articles,
+         (SELECT count(*) FROM firsts f WHERE f.run_date = r.run_date) AS new_articles
+  FROM runs r)
+SELECT *, (SELECT count(*) FROM news_articles) + CAST(sum(new_articles) OVER (ORDER BY run_date) AS BIGINT) AS history_rows
+FROM counted"""

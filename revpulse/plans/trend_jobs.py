@@ -6,8 +6,11 @@ a DataFrame; nothing is collected on the driver.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revpulse.functions.dates import month_end, parse_event_time, utc_date, week_end, week_start
 from revpulse.functions.sentiment import label_score as score_of, normalized_label
@@ -15,8 +18,9 @@ from revpulse.operators import signals, trends
 from revpulse.operators.trends import (
     MARKETPLACE_PRESET, NEWS_PRESET, REVIEW_PRESET, SOCIAL_PRESET, SPIKES_ALL_WEEKS, AlertPreset,
 )
+from revpulse.sources.history import AppendHistory
 from revpulse.sources.storage import run_dir, write_table
-from revpulse.sources.tables import Tables
+from revpulse.sources.tables import ALERT, Tables
 
 
 def _series(signal: DataFrame) -> DataFrame:
@@ -139,17 +143,52 @@ def outbox_messages(tables: Tables) -> DataFrame:
     )
 
 
-def append_outbox(messages: DataFrame, outbox_path: str) -> None:
-    """Append a run's messages to the outbox table."""
-    write_table(messages, outbox_path, mode="append")
+MESSAGE = T.StructType().add("feed", "string").add("status", "string").add("alert_count", "long").add(
+    "alerts", T.ArrayType(ALERT))
+
+
+def new_batch_id() -> str:
+    """A batch id that sorts after every earlier one."""
+    return f"{time.time_ns():020d}"
+
+
+def outbox(spark: SparkSession, outbox_dir: str) -> AppendHistory:
+    """The messages of all runs that were given this folder, a batch for each run."""
+    return AppendHistory(spark, MESSAGE, outbox_dir)
+
 
+def alert_outbox(spark: SparkSession, data_dir: str, outbox_dir: str | None = None) -> DataFrame:
+    """Notification messages of the news, marketplace and social feeds, appended to an outbox.
 
-def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notification messages of the news, marketplace and social feeds, appended to an outbox."""
-    path = run_dir(spark, "alert_outbox") + "/outbox"
-    messages = outbox_messages(Tables(spark, data_dir))
-    append_outbox(messages, path)
-    return spark.read.parquet(path).select(*messages.columns)
+    Give each run the same ``outbox_dir`` to keep all messages together. The result holds those of this run.
+    """
+    messages, run = outbox(spark, outbox_dir or run_dir(spark, "alert_outbox") + "/outbox"), new_batch_id()
+    messages.write_batch(outbox_messages(Tables(spark, data_dir)), run)
+    return messages.batches(since=run)
+
+
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert that a stored message holds or that today's histories give: when it was first sent, and whether it still holds.
+
+    Alerts are told apart by feed, week, category and type. ``change`` is that of the
+    first message, or today's if none was sent.
+    """
+    tables, key = Tables(spark, data_dir), ["feed", "week", "category", "type"]
+
+    def listed(messages: DataFrame, *columns: str) -> DataFrame:
+        return messages.select("feed", *columns, F.explode("alerts").alias("alert")).select(
+            "feed", F.col("alert.date").alias("week"), "alert.category", "alert.type", *columns, "alert.change").dropna(subset=key)
+
+    # A message may list an alert twice, so it is first reduced to one row for each message.
+    sent = listed(tables.outbox_messages, "run_at", "message_id").groupBy(*key, "run_at", "message_id").agg(
+        F.min("change").alias("change")).groupBy(*key).agg(
+        F.min(F.struct("run_at", "message_id", "change")).alias("first"), F.count(F.lit(1)).alias("n_messages"))
+    today = listed(outbox_messages(tables)).withColumnRenamed("change", "today").withColumn("still_raised", F.lit(True))
+    return sent.join(today, key, "full").select(
+        *key, F.col("first.run_at").alias("first_run_at"), F.col("first.message_id").alias("first_message_id"),
+        F.coalesce("n_messages", F.lit(0)).cast("long").alias("n_messages"),
+        F.coalesce("still_raised", F.lit(False)).alias("still_raised"),
+        F.when(F.col("first").isNull(), F.col("today")).otherwise(F.col("first.change")).alias("change"))
 
 
 def label_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,22 @@ FROM r FULL JOIN n USING (category, week)"""
 
 SOCIAL_ALERT_STREAM = f"""WITH {q.series(SOCIAL_SIGNAL)}
 {q.alerts('series', 0.3, 0.3)}"""
+
+_ALERT = "feed, week, category, type"
+ALERT_HISTORY = f"""
+WITH listed AS (SELECT feed, run_at, message_id, unnest(alerts) AS a FROM outbox_messages),
+sent AS (
+  SELECT feed, a.date AS week, a.category AS category, a.type AS type, a.change AS change, message_id, run_at,
+         dense_rank() OVER (PARTITION BY feed, a.date, a.category, a.type ORDER BY run_at, message_id) AS place
+  FROM listed WHERE a.date IS NOT NULL AND a.category IS NOT NULL AND a.type IS NOT NULL),
+firsts AS (
+  SELECT {_ALERT}, min(run_at) AS first_run_at, min(message_id) FILTER (place = 1) AS first_message_id,
+         count(DISTINCT message_id) AS n_messages, min(change) FILTER (place = 1) AS change
+  FROM sent GROUP BY ALL),
+today AS (
+  SELECT 'news' AS feed, date AS week, category, type, change FROM ({NEWS_ALERTS})
+  UNION ALL SELECT 'marketplace', date, category, type, change FROM ({MARKETPLACE_ALERTS})
+  UNION ALL SELECT 'social', date, category, type, change FROM ({SOCIAL_ALERTS}))
+SELECT {_ALERT}, first_run_at, first_message_id, coalesce(n_messages, 0) AS n_messages, t.feed IS NOT NULL AS still_raised,
+       CASE WHEN n_messages IS NULL THEN t.change ELSE f.change END AS change
+FROM firsts f FULL JOIN today t USING ({_ALERT})"""

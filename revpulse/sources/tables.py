@@ -19,6 +19,8 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 VECTOR_METADATA = _schema(("source", S), ("product", S), ("category", S), ("sentiment", S), ("subreddit", S))
 
+ALERT = _schema(("date", T.DateType()), ("category", S), ("type", S), ("change", D))
+
 SCHEMAS: dict[str, T.StructType] = {
     # One store's review export: title in `review`, body in `summary`.
     "shop_reviews": _schema(("review_id", L), ("product_name", S), ("review", S), ("summary", S), ("rate", S)),
@@ -45,6 +47,9 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("metadata", VECTOR_METADATA)),
     "questions": _schema(("question_id", L), ("asked_at", TS), ("question", S),
                          ("vector", T.ArrayType(T.FloatType()))),
+    # One notification message per feed run.
+    "outbox_messages": _schema(("message_id", L), ("run_at", TS), ("feed", S), ("status", S), ("alert_count", L),
+                               ("alerts", T.ArrayType(ALERT))),
     # Search terms per feed; a small dimension that does not grow with the data.
     "taxonomy": _schema(("feed", S), ("category", S), ("query", S), ("position", I)),
 }

@@ -8,8 +8,10 @@ after a failure replaces its own earlier output instead of adding to it.
 
 Weekly buckets hold sums, which add up over micro-batches. So each micro-batch
 stores the sums of its own rows, and the state never has to fit in memory. With
-them it stores a report of its rows and its latest event time, by which later
-micro-batches tell rows that are too late.
+them it stores a report of its rows and its latest event time. The watermark lies
+14 days behind the latest event time. Rows before it come too late and are dropped,
+so a week that it has passed can't change any more: it is closed, and its sums are
+stored once and for all.
 """
 
 from __future__ import annotations
@@ -52,9 +54,21 @@ def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, s
     return (str(path), "*.parquet") if files.getFileStatus(path).isDirectory() else (data_dir, f"{table}.parquet")
 
 
-def _stored(spark: SparkSession, state_dir: str) -> tuple[AppendHistory, AppendHistory]:
-    """The week sums and the reports of all micro-batches of a stream."""
-    return AppendHistory(spark, WEEKS, f"{state_dir}/weeks"), AppendHistory(spark, REPORT, f"{state_dir}/reports")
+def _stored(spark: SparkSession, state_dir: str) -> tuple[AppendHistory, AppendHistory, AppendHistory]:
+    """The week sums, the reports and the newly closed weeks of all micro-batches of a stream."""
+    return (AppendHistory(spark, WEEKS, f"{state_dir}/weeks"), AppendHistory(spark, REPORT, f"{state_dir}/reports"),
+            AppendHistory(spark, WEEKS, f"{state_dir}/closed_weeks"))
+
+
+def _watermark(reports: AppendHistory, before: str | None = None) -> Column | None:
+    """The time before which rows are too late, after the micro-batches whose ids sort before ``before``."""
+    latest = reports.batches(before=before).agg(F.date_format(F.max("latest"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return None if latest is None else F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS")
+
+
+def _ended(watermark: Column | None) -> Column:
+    """Whether the watermark has passed the end of ``week``, midnight UTC."""
+    return F.lit(False) if watermark is None else F.date_add("week", 7) <= utc_date(watermark)
 
 
 def _week_sums(rows: DataFrame) -> DataFrame:
@@ -68,7 +82,15 @@ def stored_weeks(spark: SparkSession, state_dir: str) -> DataFrame:
 
     They are the sums over all micro-batches since the last rebuild.
     """
-    weeks, _ = _stored(spark, state_dir)
+    return _since_rebuilt(_stored(spark, state_dir)[0])
+
+
+def closed_weeks(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Those of a stream's weekly buckets that are closed. Only a rebuild changes them."""
+    return _since_rebuilt(_stored(spark, state_dir)[2])
+
+
+def _since_rebuilt(weeks: AppendHistory) -> DataFrame:
     rebuilt = max((i for i in weeks.batch_ids() if i.endswith(REBUILT)), default="")
     return weeks.batches(since=rebuilt).groupBy("category", "week").agg(
         *(F.sum(c).alias(c) for c in ("n_rows", "n_scored", "score_sum"))).withColumn(
@@ -89,20 +111,20 @@ def keep_weeks(src: DataFrame, ts: Column, category: Column, score: Column, usab
     micro-batches. Both are counted in the stream's report.
     """
     spark = src.sparkSession
-    weeks, reports = _stored(spark, state_dir)
+    weeks, reports, closed = _stored(spark, state_dir)
     signal = src.select(ts.alias("ts"), category.alias("category"), score.alias("score"), usable.alias("usable"))
 
     def store(batch: DataFrame, number: int) -> None:
         batch_id = f"{number:012d}"
-        latest = reports.batches(before=batch_id).agg(F.date_format(F.max("latest"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        late = F.lit(False) if latest is None else (
-            F.col("ts") < F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {LATE_DAYS * 24} HOURS"))
+        watermark = _watermark(reports, before=batch_id)
+        late = F.lit(False) if watermark is None else F.col("ts") < watermark
         good = F.coalesce(F.col("usable") & F.col("ts").isNotNull() & (F.col("category") != ""), F.lit(False))
         rows = batch.withColumn("good", good).withColumn("late", F.col("good") & late)
         weeks.write_batch(_week_sums(rows.where("good and not late")), batch_id)
         reports.write_batch(rows.agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("good")).alias("unusable"),
             F.count_if("late").alias("late"), F.max(F.when(F.col("good"), F.col("ts"))).alias("latest")), batch_id)
+        closed.write_batch(stored_weeks(spark, state_dir).where(_ended(_watermark(reports)) & ~_ended(watermark)), batch_id)
 
     _finish(signal.writeStream.foreachBatch(store), state_dir)
 
@@ -130,24 +152,23 @@ def _social_columns() -> tuple[Column, Column, Column, Column]:
             F.col("sentiment_label").isNotNull())
 
 
-def _stored_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Write and return the alerts over all stored weeks of the social stream."""
-    series = trends.sentiment_deltas(trends.rolling_sentiment(stored_weeks(spark, state_dir)))
-    alerts = trends.classify_alerts(series, SOCIAL_PRESET.spike, SOCIAL_PRESET.shift)
-    write_table(alerts, f"{state_dir}/alerts")
-    return alerts
+def _social_alerts(weeks: DataFrame) -> DataFrame:
+    series = trends.sentiment_deltas(trends.rolling_sentiment(weeks))
+    return trends.classify_alerts(series, SOCIAL_PRESET.spike, SOCIAL_PRESET.shift)
 
 
 def social_alert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Weekly social sentiment alerts maintained as posts arrive; posts that come too late are dropped and counted.
 
     With the same ``state_dir``, the next call reads only what has arrived since.
-    Alerts are judged once per call, over all stored weeks.
+    Alerts over closed weeks are final and stored in ``alerts``. The result also has
+    those that the weeks still open give as they stand now.
     """
     state_dir = state_dir or run_dir(spark, "social_alert_stream")
     landing, pattern = _table_files(spark, data_dir, "social_posts")
     keep_weeks(_file_stream(spark, landing, SCHEMAS["social_posts"], pattern), *_social_columns(), state_dir)
-    return _stored_alerts(spark, state_dir)
+    write_table(_social_alerts(closed_weeks(spark, state_dir)), f"{state_dir}/alerts")
+    return _social_alerts(stored_weeks(spark, state_dir))
 
 
 def social_weeks_backfill(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -161,10 +182,11 @@ def social_weeks_backfill(spark: SparkSession, data_dir: str, state_dir: str | N
     ts, category, score, usable = _social_columns()
     posts = Tables(spark, data_dir).social_posts.where(usable & ts.isNotNull() & (category != "")).select(
         ts.alias("ts"), category.alias("category"), score.alias("score"))
-    weeks, _ = _stored(spark, state_dir)
-    last = max(weeks.batch_ids(), default="")
-    weeks.write_batch(_week_sums(posts), last.removesuffix(REBUILT) + REBUILT)
-    _stored_alerts(spark, state_dir)
+    weeks, reports, closed = _stored(spark, state_dir)
+    rebuilt = max(weeks.batch_ids(), default="").removesuffix(REBUILT) + REBUILT
+    weeks.write_batch(_week_sums(posts), rebuilt)
+    closed.write_batch(stored_weeks(spark, state_dir).where(_ended(_watermark(reports))), rebuilt)
+    write_table(_social_alerts(closed_weeks(spark, state_dir)), f"{state_dir}/alerts")
     return stored_weeks(spark, state_dir)
 
 

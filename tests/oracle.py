@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["shop_reviews", "market_reviews", "api_reviews", "feed_responses", "news_articles", "social_posts",
-          "listing_reviews", "vector_docs", "questions", "taxonomy"]
+          "listing_reviews", "vector_docs", "questions", "taxonomy", "outbox_messages"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from oracle import diff, duck
-from revpulse.plans import (feed_jobs, feed_sql, retrieval_jobs, retrieval_sql, review_jobs, review_sql,
+from revpulse.plans import (daily_runs, feed_jobs, feed_sql, retrieval_jobs, retrieval_sql, review_jobs, review_sql,
                             topic_jobs, trend_jobs, trend_sql)
 from revpulse.streaming import jobs as streaming_jobs
 
@@ -24,6 +24,8 @@ CASES = [
     ("social_alerts", trend_jobs.social_alerts, trend_sql.SOCIAL_ALERTS),
     ("recent_weeks", trend_jobs.recent_weeks, trend_sql.RECENT_WEEKS),
     ("recent_alerts", trend_jobs.recent_alerts, trend_sql.RECENT_ALERTS),
+    ("alert_history", trend_jobs.alert_history, trend_sql.ALERT_HISTORY),
+    ("daily_news_runs", daily_runs.daily_news_runs, feed_sql.DAILY_NEWS_RUNS),
     ("label_score", trend_jobs.label_score, trend_sql.LABEL_SCORE),
     ("drop_incomplete", trend_jobs.drop_incomplete, trend_sql.DROP_INCOMPLETE),
     ("week_month_bounds", trend_jobs.week_month_bounds, trend_sql.WEEK_MONTH_BOUNDS),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.sentiment import truncated_rating_sentiment
 from revpulse.operators import models
-from revpulse.sources.responses import parsed_body
+from revpulse.sources.responses import parse_product_hits, parsed_body
+from revpulse.sources.tables import SCHEMAS
 from revpulse.streaming import jobs
 
 # Made-up bodies: each is one JSON value, or not.
@@ -39,3 +40,15 @@ def test_a_stream_reads_a_table_stored_as_a_folder(spark, data_root, tmp_path, j
     source = os.path.join(data_root, "sf0.001")
     spark.read.parquet(f"{source}/{table}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
     assert job(spark, str(tmp_path)).count() == job(spark, source).count() > 0
+
+
+def test_numbers_stay_as_the_response_has_them(spark):
+    # Made-up products, one with numbers and escaped quotes inside its title.
+    title = 'a \\\\\\" 7, [24.90] -1 \\\\'
+    body = ('{"data": {"products": [{"asin": "B0", "price": 24.90, "title": "%s"}, {"asin": 4.0, "price":1e2}, {"price": -0.50}, '
+            '{"price": "$3"}, {"price": null}, {"price": "%s"}], "n": 12}}' % (title, "x1\\\\n" * 50_000))
+    responses = spark.createDataFrame([(1, "product_search", "q", None, 200, body, None), (2, "product_search", "q", None, 200, "[01]", None)],
+                                      SCHEMAS["feed_responses"])
+    got = parse_product_hits(responses).orderBy("position").collect()
+    assert [r.price for r in got][:5] == ["24.90", "1e2", "-0.50", "$3", None] and len(got[5].price) == 200_000
+    assert (got[0].title, got[1].asin) == ('a \\" 7, [24.90] -1 \\', "4.0")

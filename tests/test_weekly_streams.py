@@ -45,6 +45,27 @@ def test_a_stream_resumes_drops_late_rows_and_continues_from_rebuilt_weeks(spark
         date(2024, 3, 4): (2, 2), date(2024, 3, 11): (1, 1), date(2024, 3, 25): (2, 0), date(2024, 4, 1): (1, 1)}
 
 
+def test_weeks_close_once_and_never_change(spark, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+
+    def arrive(*posts):
+        _land(spark, data, *posts)
+        jobs.social_alert_stream(spark, data, state)
+        return _weeks(jobs.closed_weeks(spark, state)), {
+            (r.date, r.type) for r in spark.read.parquet(f"{state}/alerts").collect()}
+
+    assert arrive((3, 4, "positive"), (3, 24, "negative")) == ({}, set())  # the 10th, a Sunday, is 14 days back
+    closed, alerts = arrive((3, 12, "negative"), (3, 25, "positive"))
+    assert closed == {date(2024, 3, 4): (1, 1)} and not alerts
+    closed, alerts = arrive((3, 5, "negative"), (3, 12, "negative"), (4, 10, "positive"))  # the 5th is too late
+    assert closed == {date(2024, 3, 4): (1, 1), date(2024, 3, 11): (2, -2), date(2024, 3, 18): (1, -1)}
+    assert alerts == {(date(2024, 3, 11), "NEGATIVE SPIKE"), (date(2024, 3, 18), "NEGATIVE SPIKE")}
+    assert jobs.stream_report(spark, state).first().late == 1
+    # All rows in several files read one by one give what the batch job gives, as long as none is late.
+    jobs.social_alert_stream(spark, data, state)
+    assert _weeks(jobs.closed_weeks(spark, state)) == closed
+
+
 def test_a_history_hides_batches_without_their_completion_mark(spark, tmp_path):
     history = AppendHistory(spark, T.StructType().add("url", "string"), str(tmp_path))
     assert history.read().count() == 0
