@@ -32,40 +32,54 @@ from revpulse.llm.shingles import BASE, mix
 LENGTH = 100
 SEED = 24
 MOST = 128  # starts in one piece
+PART = 1 << 22  # starts of a long text that are cut at once
+PLACE = np.uint64((1 << 24) - 1)  # the bits that hold a place in a part
 SORTED_TOGETHER = 1000  # pieces, on average; few enough for a processor cache
 
 CROWD = 10_000  # different pieces with one hash that are still sorted in one task
 
 
+def rolling_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` bytes, put together from hashes of runs half as long."""
+    single = raw.astype(np.uint64) + np.uint64(1)
+    total, size = single, 1
+    for bit in f"{length:b}"[1:]:
+        total, size = total[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + total[size:], 2 * size
+        if bit == "1":
+            total, size = total[:-1] * np.uint64(BASE) + single[size:], size + 1
+    return mix(total)
+
+
 def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each piece: its start, how many 100-byte strings start in it, its hash, and if it has that hash twice."""
+    """Of each piece: its start, how many 100-byte strings start in it, its hash, and whether it may repeat itself.
+
+    Long texts are cut part by part, so that memory stays bounded.
+    """
+    found = [_pieces(text[at : at + PART + LENGTH - 1], at) for at in range(0, max(1, len(text) - LENGTH + 1), PART)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _pieces(text: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     n = len(text) - LENGTH + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
-    raw = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    seeds = np.zeros(len(raw) - SEED + 1, np.uint64)
-    for k in range(SEED):
-        seeds = seeds * np.uint64(BASE) + raw[k : k + len(seeds)]
-    seeds, width = mix(seeds), LENGTH - SEED + 1
-    # Least value of each run of ``width``: the tail of one block and the head of the next.
+    seeds, width = rolling_hashes(np.frombuffer(text, np.uint8), SEED), LENGTH - SEED + 1
+    # Least hash of each run of ``width``, the first if equal: the tail of one block and the head of the next.
+    # The low bits hold the place, so that it comes out with the hash.
     blocks = np.full(-(-len(seeds) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(seeds)] = seeds
+    blocks[: len(seeds)] = (seeds & ~PLACE) | np.arange(len(seeds), dtype=np.uint64)
     blocks = blocks.reshape(-1, width)
     head = np.minimum.accumulate(blocks, axis=1).ravel()
     tail = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(tail[:n], head[width - 1 : width - 1 + n])
+    place = (np.minimum(tail[:n], head[width - 1 : width - 1 + n]) & PLACE).astype(np.int64)
+    least = seeds[place]
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     sizes = np.diff(starts, append=n)
     if sizes.max() > MOST:
         starts = np.concatenate([np.arange(s, s + size, MOST) for s, size in zip(starts, sizes)])
         sizes = np.diff(starts, append=n)
-    twice, reach = np.zeros(len(starts), bool), np.arange(MOST + width - 1)
-    for some in np.split(np.arange(len(starts)), range(10_000, len(starts), 10_000)):
-        at = starts[some, None] + reach
-        hits = (blocks.ravel()[np.minimum(at, len(seeds) - 1)] == least[starts[some], None]) & (
-            reach < sizes[some, None] + width - 1)
-        twice[some] = hits.sum(axis=1) > 1
-    return starts, sizes, least[starts], twice
+    # Equal strings have their least hash at the same distance, so in one piece they'd have it at two places.
+    return at + starts, sizes, least[starts], place[starts] != place[starts + sizes - 1]
 
 
 def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +96,29 @@ def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return raw, order
 
 
+def possible_repeats(group: pd.DataFrame) -> pd.DataFrame:
+    """These pieces cut down to the 100-byte strings that share a hash with another."""
+    joined = np.frombuffer(b"".join(group["piece"]), np.uint8)
+    size = group["piece"].str.len().to_numpy()
+    ends = np.cumsum(size)
+    piece = np.repeat(np.arange(len(size)), size)[: len(joined) - LENGTH + 1]
+    starts = np.flatnonzero(np.arange(len(piece)) + LENGTH <= ends[piece])
+    _, which, times = np.unique(rolling_hashes(joined, LENGTH)[starts], return_inverse=True, return_counts=True)
+    starts = starts[times[which] > 1]
+    edge = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(piece[starts], prepend=-1) != 0))
+    first, last = starts[edge], starts[np.append(edge[1:], len(starts)) - 1]
+    own, text = piece[first], joined.tobytes()
+    return pd.DataFrame({
+        "doc_id": group["doc_id"].to_numpy()[own], "row": group["row"].to_numpy()[own],
+        "start": group["start"].to_numpy()[own] + first - (ends - size)[own],
+        "piece": [text[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())]})
+
+
 def later_repeats(group: pd.DataFrame) -> pd.DataFrame:
     """The 100-byte strings of these pieces that occur earlier among them, as runs ``row, start, size``."""
+    group = possible_repeats(group)
+    if group.empty:
+        return pd.DataFrame({"row": [], "start": [], "size": []}, dtype=np.int64)
     raw, order = sorted_suffixes(group["piece"].tolist())
     ends = np.cumsum(group["piece"].str.len() + 1)
     piece = np.searchsorted(ends, order, side="right")
@@ -140,10 +175,12 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         for batch in batches:
             for row, doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 own = [text[s["start"] : s["start"] + s["size"] + LENGTH - 1] for s in spans]
+                digests = [hashlib.blake2b(piece, digest_size=16).digest() for piece in own]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([s["seed"] for s in spans], pa.int64()), pa.array([row] * len(own), pa.int64()),
                     pa.array([doc_id] * len(own), pa.int64()), pa.array([s["start"] for s in spans], pa.int32()),
-                    pa.array(own, pa.binary())], ["seed", "row", "doc_id", "start", "piece"])
+                    pa.array([s["size"] for s in spans], pa.int32()), pa.array(digests, pa.binary()), pa.array(own, pa.binary())],
+                    ["seed", "row", "doc_id", "start", "size", "digest", "piece"])
 
     cuts = stored(docs.select("row", "text").mapInArrow(cut, "row long, start int, size int, seed long, twice boolean"), "text_cuts")
     shared = stored(cuts.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where(
@@ -151,15 +188,16 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     spans = stored(cuts.join(shared, "seed").groupBy("row").agg(
         F.collect_list(F.struct("seed", "start", "size")).alias("spans")), "shared_spans")
     copied = stored(docs.join(spans, "row").select("row", "doc_id", "text", "spans").mapInArrow(
-        copy, "seed long, row long, doc_id long, start int, piece binary"), "shared_pieces")
+        copy, "seed long, row long, doc_id long, start int, size int, digest binary, piece binary"), "shared_pieces")
     place = F.struct("doc_id", "row", "start")
-    firsts = stored(copied.groupBy("seed", "piece").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")),
-                    "first_pieces")
+    # Pieces are told apart by cryptographic digests, so that only one of each has to move with its text.
+    firsts = stored(copied.groupBy("seed", "digest").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("piece").alias("piece")), "first_pieces")
     repeats = F.col("doc_id") != F.col("first.doc_id")
     for c in ("row", "start"):
         repeats = repeats | (F.col(c) != F.col(f"first.{c}"))
-    copies = copied.join(firsts.where("n > 1"), ["seed", "piece"]).where(repeats).select(
-        "row", "start", (F.octet_length("piece") - LENGTH + 1).alias("size"))
+    copies = copied.join(firsts.where("n > 1").select("seed", "digest", "first"), ["seed", "digest"]).where(repeats).select(
+        "row", "start", "size")
     # Pieces that equal all others of their hash have no further repeat.
     mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).join(shared, "seed").where("kinds > 1 or twice")
     mixed = stored(mixed.select("seed", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")

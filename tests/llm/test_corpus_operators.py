@@ -88,7 +88,9 @@ def test_near_duplicates_match_all_pairs(documents, odd_rows):
     assert got.where("kept").count() == len(set(label)) + 1  # two unlinked texts share the id 10
 
 
-def test_repeated_spans_match_a_scan(documents, odd_rows):
+@pytest.mark.parametrize("part", [1 << 22, 300])
+def test_repeated_spans_match_a_scan(documents, odd_rows, monkeypatch, part):
+    monkeypatch.setattr(repeated_spans, "PART", part)
     rows = [r for r in odd_rows if r[0] not in (10, 11, None)]
     got = {r.doc_id: r for r in repeated_spans.remove_repeats(documents(rows)).collect()}
     seen = set()
