@@ -1,22 +1,17 @@
 """Per-category topic models: vocabulary, batch variational LDA, assignments and keywords.
 
 Every category is fitted in the same Spark jobs; no category is gathered
-into one task. The corpus is kept as ``(category, doc, term, count)`` rows.
-One iteration of batch variational Bayes (Blei, Ng and Jordan 2003; Hoffman,
-Blei and Bach 2010) is:
-
-1. join the document-term rows with the current topic-term parameters
-   ``lambda`` of their category. When the measured size of ``lambda`` allows,
-   it is broadcast to a corpus that was hash-partitioned and sorted by
-   document once, so no iteration shuffles the corpus; otherwise both sides
-   shuffle on the term and the joined rows are regrouped by document;
-2. run the per-document E-step for a whole partition at once with numpy;
-3. sum the sufficient statistics per (category, term) with a partial
-   aggregate, which gives the next ``lambda``.
-
-``lambda`` is written to the shared checkpoint folder after every iteration,
-so the plan never grows with the iteration count and a lost executor only
-repeats the current iteration.
+into one task. One iteration of batch variational Bayes (Blei, Ng and Jordan
+2003; Hoffman, Blei and Bach 2010) runs the E-step for every document under the
+current topic-term parameters ``lambda`` and sums its sufficient statistics per
+term, which gives the next ``lambda``. There are two plans for it:
+
+* Where the measured size of ``lambda`` is under a limit, terms are numbered and
+  documents stored as lists of these numbers. Each iteration reads them in place,
+  gets ``lambda`` as one broadcast array and moves nothing but sums per term.
+* Beyond the limit, ``lambda`` is a table. Document-term rows are joined with it on
+  the term and regrouped by document. It is written to the shared checkpoint folder
+  after every iteration, so the plan never grows with the iteration count.
 """
 
 from __future__ import annotations
@@ -27,7 +22,9 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +82,11 @@ def term_counts(docs: DataFrame, min_df: int = 5, max_df: Decimal | str = Decima
                                                 F.col("term_count").cast("bigint"))
 
 
-def doc_terms(docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(document key, weight, term, count)`` rows restricted to the kept vocabulary."""
+def doc_terms(docs: DataFrame, vocab: DataFrame, *also: str) -> DataFrame:
+    """``(document key, weight, term, count)`` rows restricted to the kept vocabulary, with its columns ``also``."""
     rows = docs.select(*DOC_KEY, "weight", F.explode("terms").alias("term")).groupBy(
         *DOC_KEY, "weight", "term").agg(F.count(F.lit(1)).cast("double").alias("cnt"))
-    return rows.join(vocab.select("category", "term"), ["category", "term"])
+    return rows.join(vocab.select("category", "term", *also), ["category", "term"])
 
 
 # ------------------------------------------------------------------ numerics
@@ -236,16 +233,6 @@ def initial_lambda(vocab: DataFrame, k: int, seed: int) -> DataFrame:
     return vocab.select("category", "term", lam.alias("lam"))
 
 
-def corpus_by_document(terms: DataFrame, partitions: int) -> DataFrame:
-    """Document-term rows hash-partitioned and sorted by the document key, checkpointed.
-
-    The reliable checkpoint (in the session's shared checkpoint folder) keeps
-    the partitioning and order, so every E-step that broadcasts lambda reads
-    the corpus in place with no shuffle of it.
-    """
-    return terms.repartition(partitions, *DOC_KEY).sortWithinPartitions(*DOC_KEY).checkpoint(eager=True)
-
-
 @dataclass
 class CorpusSize:
     """Sizes measured from the stored vocabulary, before the corpus is built."""
@@ -270,13 +257,11 @@ def corpus_size(vocab: DataFrame) -> CorpusSize:
 
 
 def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_iter: int = 20, seed: int = 42,
-            alpha: float | None = None, eta: float | None = None, broadcast: bool = False,
-            partitions: int | None = None) -> DataFrame:
+            alpha: float | None = None, eta: float | None = None, partitions: int | None = None) -> DataFrame:
     """Fit ``k`` topics per category; returns ``(category, term, lam)`` with ``lam`` the topic-term parameters.
 
-    ``terms`` are document-term rows (``doc_terms``); with ``broadcast`` they
-    must come from ``corpus_by_document`` and lambda is broadcast to them.
-    ``partitions`` sets the E-step tasks of the shuffle plan. Priors default to 1/k.
+    ``terms`` are document-term rows (``doc_terms``). ``partitions`` sets the
+    E-step tasks. Priors default to 1/k.
     """
     spark = terms.sparkSession
     alpha = 1.0 / k if alpha is None else alpha
@@ -285,7 +270,7 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     initial_lambda(vocab, k, seed).write.mode("overwrite").parquet(path)
     lam = spark.read.parquet(path)
     for it in range(1, max_iter + 1):
-        stats = estep(terms, lam, alpha, "stats", k, broadcast, partitions)
+        stats = estep(terms, lam, alpha, "stats", k, partitions)
         new = stats.groupBy("category", "term").agg(
             *[F.sum(F.col("stats")[i]).alias(f"_t{i}") for i in range(k)])
         new = new.select("category", "term", F.array(*[F.lit(eta) + F.col(f"_t{i}") for i in range(k)]).alias("lam"))
@@ -297,24 +282,104 @@ def fit_lda(terms: DataFrame, vocab: DataFrame, work_dir: str, k: int = 5, max_i
     return lam
 
 
-def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, broadcast: bool = False,
-          partitions: int | None = None) -> DataFrame:
+def estep(terms: DataFrame, lam: DataFrame, alpha: float, emit: str, k: int, partitions: int | None = None) -> DataFrame:
     """Run the E-step over document-term rows and emit ``stats`` or per-document ``gamma``.
 
-    With ``broadcast`` the corpus keeps its document partitioning and order
-    (see ``corpus_by_document``); otherwise lambda and the corpus are joined
-    by shuffling on the term, and the result is regrouped by document.
+    Lambda and the corpus are joined on the term, and the result is regrouped by document.
     """
-    wide = _with_sums(lam, k)
-    if broadcast:
-        grouped = terms.join(F.broadcast(wide), ["category", "term"]).sortWithinPartitions(*DOC_KEY)
-    else:
-        joined = terms.join(wide, ["category", "term"])
-        by_doc = joined.repartition(partitions, *DOC_KEY) if partitions else joined.repartition(*DOC_KEY)
-        grouped = by_doc.sortWithinPartitions(*DOC_KEY)
+    joined = terms.join(_with_sums(lam, k), ["category", "term"])
+    by_doc = joined.repartition(partitions, *DOC_KEY) if partitions else joined.repartition(*DOC_KEY)
     schema = STATS_SCHEMA if emit == "stats" else GAMMA_SCHEMA
     cols = DOC_KEY + ["weight", "term", "cnt"] + [f"lam_{i}" for i in range(k)] + [f"lam_sum_{i}" for i in range(k)]
-    return grouped.select(*cols).mapInPandas(_estep_partition(alpha, emit, k), schema)
+    return by_doc.sortWithinPartitions(*DOC_KEY).select(*cols).mapInPandas(_estep_partition(alpha, emit, k), schema)
+
+
+# ------------------------------------------------------------------ fitting in place
+
+
+def numbered_vocabulary(vocab: DataFrame, k: int, seed: int) -> DataFrame:
+    """The vocabulary with its first ``lam``, and terms and categories numbered from 0.
+
+    One task sorts it, so it has to be small enough to broadcast.
+    """
+    return initial_lambda(vocab, k, seed).withColumns({
+        "term_id": F.row_number().over(Window.orderBy("category", "term")) - 1,
+        "category_id": F.dense_rank().over(Window.orderBy("category")) - 1})
+
+
+def numbered_documents(docs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """One row per document with a term of the vocabulary: its key, ``weight``, ``term_ids`` and their ``counts``."""
+    terms = F.sort_array(F.collect_list(F.struct("term_id", "cnt")))
+    return doc_terms(docs, numbered, "term_id").groupBy(*DOC_KEY, "weight").agg(terms.alias("terms")).select(
+        *DOC_KEY, F.col("weight").cast("double").alias("weight"), F.col("terms.term_id").alias("term_ids"),
+        F.col("terms.cnt").alias("counts"))
+
+
+class TopicModel:
+    """Topic-term parameters of all categories as one array: a row for each numbered term, a column for each topic."""
+
+    def __init__(self, numbered: DataFrame, k: int, alpha: float | None = None, eta: float | None = None):
+        self.spark, self.numbered, self.k = numbered.sparkSession, numbered, k
+        self.alpha, self.eta = 1.0 / k if alpha is None else alpha, 1.0 / k if eta is None else eta
+        start = numbered.select("term_id", "category_id", "lam").toPandas().sort_values("term_id")
+        self.category = start["category_id"].to_numpy(np.int64)
+        self.lam = np.array(start["lam"].tolist(), float).reshape(-1, k)
+
+    def _shared_beta(self):
+        """exp(E[log beta]) of every term, sent to each worker once."""
+        totals = np.stack([np.bincount(self.category, weights=column) for column in self.lam.T], axis=1)
+        return self.spark.sparkContext.broadcast(np.exp(digamma(self.lam) - digamma(totals)[self.category]))
+
+    def step(self, corpus: DataFrame) -> None:
+        """One iteration over the numbered documents."""
+        beta, alpha, names = self._shared_beta(), self.alpha, [f"topic_{i}" for i in range(self.k)]
+
+        def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(beta.value.shape)
+            for batch in batches:
+                docs, ids, counts = _flat(batch)
+                own = beta.value[ids]
+                share = _estep(docs, batch.num_rows, counts, own, alpha)[1]
+                share *= own * batch.column("weight").to_numpy()[docs][:, None]
+                for topic, column in enumerate(share.T):
+                    sums[:, topic] += np.bincount(ids, weights=column, minlength=len(sums))
+            found = np.flatnonzero(sums.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c) for c in sums[found].T)], ["term_id", *names])
+
+        found = corpus.select("weight", "term_ids", "counts").mapInArrow(
+            stats, "term_id long, " + ", ".join(f"{n} double" for n in names)).groupBy("term_id").agg(
+            *(F.sum(n).alias(n) for n in names)).toPandas()
+        self.lam = np.full(self.lam.shape, self.eta)
+        self.lam[found["term_id"].to_numpy(np.int64)] += found[names].to_numpy()
+        beta.destroy()
+
+    def table(self) -> DataFrame:
+        """``(category, term, lam)``, as ``fit_lda`` gives it."""
+        lam = pa.table({"term_id": pa.array(np.arange(len(self.lam)), pa.int32()), "lam": pa.array(list(self.lam), pa.list_(pa.float64()))})
+        return self.numbered.drop("lam").join(self.spark.createDataFrame(lam), "term_id").select("category", "term", "lam")
+
+    def gammas(self, corpus: DataFrame) -> DataFrame:
+        """The topic parameters of every numbered document."""
+        beta, alpha = self._shared_beta(), self.alpha
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                docs, ids, counts = _flat(batch)
+                gamma = _estep(docs, batch.num_rows, counts, beta.value[ids], alpha)[0]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in DOC_KEY), pa.array(list(gamma), pa.list_(pa.float64()))], [*DOC_KEY, "gamma"])
+
+        return corpus.select(*DOC_KEY, "term_ids", "counts").mapInArrow(run, GAMMA_SCHEMA)
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each document-term entry in a batch: its document's place, its term and its count."""
+    lengths = pc.list_value_length(batch.column("term_ids")).to_numpy()
+    return (np.repeat(np.arange(batch.num_rows), lengths), batch.column("term_ids").flatten().to_numpy(),
+            batch.column("counts").flatten().to_numpy())
+
+
+# ------------------------------------------------------------------ results
 
 
 def topic_weights(lam: DataFrame) -> DataFrame:
@@ -354,3 +419,20 @@ def assign_topics(gammas: DataFrame) -> DataFrame:
     best = F.array_max(theta)
     return gammas.select(*DOC_KEY, (F.array_position(theta, best) - 1).cast("int").alias("lda_topic"),
                          best.alias("lda_topic_confidence"))
+
+
+def topic_coherence(docs: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``keywords`` with ``coherence``, the share of its category's documents that hold a pair of keywords, mean over all pairs.
+
+    ``keywords`` has ``category``, ``topic_key`` and ``keywords``, a list. A document
+    that holds b of a topic's keywords holds b (b - 1) / 2 pairs, so counting b is
+    enough, and no term meets another in a join.
+    """
+    listed = keywords.select("category", "topic_key", F.explode("keywords").alias("term"))
+    held = docs.select(*DOC_KEY, "weight", F.explode(F.array_distinct("terms")).alias("term")).join(
+        listed, ["category", "term"]).groupBy(*DOC_KEY, "weight", "topic_key").agg(F.count(F.lit(1)).alias("b"))
+    pairs = held.groupBy("category", "topic_key").agg(F.sum(F.col("weight") * F.col("b") * (F.col("b") - 1) / 2).alias("pairs"))
+    sizes = docs.groupBy("category").agg(F.max("n_docs").alias("n_docs"))
+    n = F.size("keywords")
+    return keywords.join(sizes, "category").join(pairs, ["category", "topic_key"], "left").withColumn(
+        "coherence", F.coalesce("pairs", F.lit(0.0)) / (n * (n - 1) / 2) / F.col("n_docs")).drop("pairs")

@@ -1,12 +1,13 @@
 """Topic jobs: per-category vocabulary, LDA fit, topic assignment, keywords and labels.
 
-A fit writes its corpus (document-term rows) and every iteration's topic-term
-parameters under one run folder of the shared checkpoint directory, so later
-steps read stored tables rather than re-running the plan.
+A fit writes its vocabulary, documents and results under one run folder of the
+shared checkpoint directory, so later steps read stored tables rather than
+re-running the plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +39,36 @@ class TopicFit:
     documents: DataFrame    # (category, source, review_id, text_hash, lda_topic, lda_topic_confidence)
 
 
-def fit_category_topics(topic_rows: DataFrame, work_dir: str, k: int = K_TOPICS, max_iter: int = MAX_ITER,
-                        seed: int = SEED, min_docs: int = 20, broadcast_limit: int = BROADCAST_LIMIT,
-                        rows_per_task: int = ROWS_PER_TASK) -> TopicFit:
-    """Fit ``k`` topics per eligible category of ``topic_rows`` (rows with category and cleaned_text)."""
+def topic_corpus(topic_rows: DataFrame, work_dir: str, min_docs: int = 20) -> tuple[DataFrame, DataFrame]:
+    """The stored documents and vocabulary of the categories that can be fitted."""
     docs = write_and_reload(topics.topic_documents(topic_rows, min_docs), f"{work_dir}/documents")
-    vocab = write_and_reload(topics.term_counts(docs), f"{work_dir}/vocabulary")
+    return docs, write_and_reload(topics.term_counts(docs), f"{work_dir}/vocabulary")
+
+
+def fit_weights(docs: DataFrame, vocab: DataFrame, work_dir: str, k: int = K_TOPICS, max_iter: int = MAX_ITER, seed: int = SEED,
+                broadcast_limit: int = BROADCAST_LIMIT, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """The stored term weights of ``k`` topics per category, and the topic parameters of each document, not yet stored."""
     size = topics.corpus_size(vocab)
-    broadcast = size.lambda_bytes(k) <= broadcast_limit
-    partitions = size.partitions(rows_per_task, topic_rows.sparkSession.sparkContext.defaultParallelism)
-    terms = topics.doc_terms(docs, vocab)
-    if broadcast:
-        terms = topics.corpus_by_document(terms, partitions)
+    partitions = size.partitions(rows_per_task, docs.sparkSession.sparkContext.defaultParallelism)
+    if size.lambda_bytes(k) <= broadcast_limit:
+        numbered = write_and_reload(topics.numbered_vocabulary(vocab, k, seed), f"{work_dir}/numbered_vocabulary")
+        corpus = write_and_reload(topics.numbered_documents(docs, numbered).repartition(partitions), f"{work_dir}/numbered_documents")
+        model = topics.TopicModel(numbered, k)
+        for _ in range(max_iter):
+            model.step(corpus)
+        lam, gammas = model.table(), model.gammas(corpus)
     else:
-        terms = write_and_reload(terms, f"{work_dir}/doc_terms")
-    lam = topics.fit_lda(terms, vocab, work_dir, k, max_iter, seed, broadcast=broadcast, partitions=partitions)
-    weights = write_and_reload(topics.topic_weights(lam), f"{work_dir}/weights")
+        terms = write_and_reload(topics.doc_terms(docs, vocab), f"{work_dir}/doc_terms")
+        lam = topics.fit_lda(terms, vocab, work_dir, k, max_iter, seed, partitions=partitions)
+        gammas = topics.estep(terms, lam, 1.0 / k, "gamma", k, partitions)
+    return write_and_reload(topics.topic_weights(lam), f"{work_dir}/weights"), gammas
+
+
+def fit_category_topics(topic_rows: DataFrame, work_dir: str, k: int = K_TOPICS, min_docs: int = 20, **options) -> TopicFit:
+    """Fit ``k`` topics per eligible category of ``topic_rows`` (rows with category and cleaned_text); options as in ``fit_weights``."""
+    docs, vocab = topic_corpus(topic_rows, work_dir, min_docs)
+    weights, gammas = fit_weights(docs, vocab, work_dir, k, **options)
     keywords = write_and_reload(topics.topic_keywords(weights), f"{work_dir}/keywords")
-    gammas = topics.estep(terms, lam, 1.0 / k, "gamma", k, broadcast, partitions)
     assigned = topics.assign_topics(gammas)
     fitted = vocab.select("category").distinct()
     all_docs = docs.select(*topics.DOC_KEY).join(fitted, "category")
@@ -135,3 +148,16 @@ def category_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, fit = _fit(spark, data_dir, "category_topics")
     return tag_rows(rows, fit).select("review_id", "source", "product", "category", "cleaned_text", "lda_text",
                                       "lda_topic", "lda_topic_confidence", "lda_topic_keywords", "topic_label")
+
+
+def topic_coherence(spark: SparkSession, data_dir: str, topic_counts: Sequence[int] = (3, 5, 8)) -> DataFrame:
+    """How often each topic's ten keywords occur together in its category's documents, for several numbers of topics."""
+    path = run_dir(spark, "topic_coherence")
+    docs, vocab = topic_corpus(reviews.topic_input(merged_reviews(Tables(spark, data_dir))), path)
+    found = None
+    for k in topic_counts:
+        words = topics.topic_keywords(fit_weights(docs, vocab, f"{path}/{k}", k)[0]).select(
+            "category", F.struct(F.lit(k).alias("n_topics"), "topic").alias("topic_key"), F.split("keywords", ", ").alias("keywords"))
+        found = words if found is None else found.unionByName(words)
+    return topics.topic_coherence(docs, write_and_reload(found, f"{path}/keywords")).select(
+        "category", "topic_key.n_topics", "topic_key.topic", "keywords", "coherence", "n_docs")

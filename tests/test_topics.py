@@ -1,11 +1,13 @@
 """Topic model: numerics against brute force, and the two fit plans against each other."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from revpulse.operators import topics
-from revpulse.plans.topic_jobs import fit_category_topics, tag_rows
+from revpulse.plans.topic_jobs import fit_category_topics, tag_rows, topic_corpus
 from revpulse.sources.storage import run_dir
 
 
@@ -140,3 +142,15 @@ def test_corpus_size_sets_broadcast_and_task_count(spark):
     assert size.partitions(100_000, 2) == 7
     empty = topics.corpus_size(vocab.limit(0))
     assert empty.max_entries == 0 and empty.partitions(250_000, 0) == 1
+
+
+def test_coherence_counts_pairs_of_keywords(spark):
+    topic_rows = _made_up_reviews(spark)
+    docs, _ = topic_corpus(topic_rows, run_dir(spark, "test_coherence"))
+    words = {("phones", 0): ["battery", "charge", "power"], ("phones", 1): ["screen", "battery"], ("shoes", 0): ["grip", "nowhere"]}
+    keywords = spark.createDataFrame([(*key, terms) for key, terms in words.items()], "category string, topic_key int, keywords array<string>")
+    texts = {c: [set(r.cleaned_text.split()) for r in topic_rows.collect() if r.category == c] for c in ("phones", "shoes")}
+    for r in topics.topic_coherence(docs, keywords).collect():
+        pairs = list(itertools.combinations(words[r.category, r.topic_key], 2))
+        held = [sum({a, b} <= t for t in texts[r.category]) / len(texts[r.category]) for a, b in pairs]
+        assert r.coherence == pytest.approx(sum(held) / len(pairs)) and r.n_docs == len(texts[r.category])
