@@ -54,21 +54,21 @@ def unreadable_publish_times(news_articles: DataFrame) -> DataFrame:
     )
 
 
-def listing_signal(listing_reviews: DataFrame) -> DataFrame:
-    """Listing review history rows with a readable review date and a category."""
+def listing_signal(listing_reviews: DataFrame, *also: str) -> DataFrame:
+    """Listing review history rows with a readable review date and a category. Columns ``also`` are kept."""
     return (
-        listing_reviews.select(review_day(F.col("review_date")).alias("day"), "category", "sentiment_label")
+        listing_reviews.select(review_day(F.col("review_date")).alias("day"), "category", "sentiment_label", *also)
         .filter(F.col("day").isNotNull() & _present("category"))
-        .select("day", "category", label_score(F.col("sentiment_label")).alias("score"))
+        .select("day", "category", label_score(F.col("sentiment_label")).alias("score"), *also)
     )
 
 
-def social_signal(social_posts: DataFrame) -> DataFrame:
-    """Social posts with a creation time, a label and a category; labels normalized first."""
+def social_signal(social_posts: DataFrame, *also: str) -> DataFrame:
+    """Social posts with a creation time, a label and a category; labels normalized first. Columns ``also`` are kept."""
     return (
-        social_posts.select("created_date", "category_label", "sentiment_label")
+        social_posts.select("created_date", "category_label", "sentiment_label", *also)
         .filter(F.col("created_date").isNotNull() & F.col("sentiment_label").isNotNull()
                 & _present("category_label"))
         .select(utc_date(F.col("created_date")).alias("day"), F.col("category_label").alias("category"),
-                label_score(F.col("sentiment_label"), normalize=True).alias("score"))
+                label_score(F.col("sentiment_label"), normalize=True).alias("score"), *also)
     )

@@ -197,7 +197,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the review enrichment stages; a stage without rows counts 0."""
-    merged = merged_reviews(Tables(spark, data_dir))
+    merged = write_and_reload(merged_reviews(Tables(spark, data_dir)), run_dir(spark, "stage_counts"))
     stages = {
         "merged": merged,
         "sampled": sample_reviews(merged),

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from oracle import diff, duck
-from revpulse.plans import (daily_runs, feed_jobs, feed_sql, retrieval_jobs, retrieval_sql, review_jobs, review_sql,
+from revpulse.plans import (daily_runs, feed_jobs, feed_sql, insight_jobs, insight_sql, retrieval_jobs, retrieval_sql, review_jobs, review_sql,
                             topic_jobs, trend_jobs, trend_sql)
 from revpulse.streaming import jobs as streaming_jobs
 
@@ -26,6 +26,9 @@ CASES = [
     ("recent_alerts", trend_jobs.recent_alerts, trend_sql.RECENT_ALERTS),
     ("alert_history", trend_jobs.alert_history, trend_sql.ALERT_HISTORY),
     ("daily_news_runs", daily_runs.daily_news_runs, feed_sql.DAILY_NEWS_RUNS),
+    ("alert_evidence", insight_jobs.alert_evidence, insight_sql.ALERT_EVIDENCE),
+    ("brand_sentiment_tracking", insight_jobs.brand_sentiment_tracking, insight_sql.BRAND_SENTIMENT_TRACKING),
+    ("search_term_yield", insight_jobs.search_term_yield, insight_sql.SEARCH_TERM_YIELD),
     ("label_score", trend_jobs.label_score, trend_sql.LABEL_SCORE),
     ("drop_incomplete", trend_jobs.drop_incomplete, trend_sql.DROP_INCOMPLETE),
     ("week_month_bounds", trend_jobs.week_month_bounds, trend_sql.WEEK_MONTH_BOUNDS),
