@@ -51,15 +51,11 @@ def categorize_products(merged: DataFrame, labels: Sequence[str],
     return attach_predictions(merged, preds)
 
 
-def taxonomy_labels(taxonomy: DataFrame, max_labels: int = 1000) -> list[str]:
+def taxonomy_labels(taxonomy: DataFrame) -> list[str]:
     """Candidate labels: the distinct category names of a taxonomy, sorted.
 
-    The taxonomy is a small fixed dimension (tens of rows), so its names are
-    brought to the driver to ship with the model task. More than
-    ``max_labels`` names is an error rather than a silently shortened list.
+    Names alone are brought to the driver, to ship with the model task. The model
+    compares each product with all of them, so their number is the model's affair.
     """
     rows = taxonomy.select("category").filter(F.col("category").isNotNull()).distinct()
-    n = rows.count()
-    if n > max_labels:
-        raise ValueError(f"{n} candidate labels; at most {max_labels} can ship with the model task")
     return [r[0] for r in rows.orderBy("category").collect()]

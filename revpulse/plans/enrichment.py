@@ -32,13 +32,8 @@ def enrich_reviews(tables: Tables, out_dir: str, factory: Callable[[], object] =
     labels = categories.taxonomy_labels(tables.taxonomy)
     categorized = write_and_reload(categories.categorize_products(base, labels, factory), f"{out_dir}/categorized")
     labelled = write_and_reload(reviews.with_labels_and_dates(categorized), f"{out_dir}/labelled")
-    topic_rows = reviews.topic_input(labelled)
-    fit = fit_category_topics(topic_rows, f"{out_dir}/topics")
-    keys = ["review_id", "source", "cleaned_text", "category"]
-    tagged = tag_rows(topic_rows, fit).select(
-        *[F.col(k).alias(f"_{k}") for k in keys], *ENRICHED_COLUMNS[-5:]).dropDuplicates([f"_{k}" for k in keys])
-    cond = [labelled[k].eqNullSafe(F.col(f"_{k}")) for k in keys]
-    enriched = labelled.join(tagged, cond, "left").drop(*[f"_{k}" for k in keys])
+    fit = fit_category_topics(reviews.topic_input(labelled), f"{out_dir}/topics")
+    enriched = tag_rows(labelled, fit, how="left")
     return write_and_reload(enriched.select(*ENRICHED_COLUMNS), f"{out_dir}/enriched")
 
 

@@ -79,23 +79,25 @@ def fit_category_topics(topic_rows: DataFrame, work_dir: str, k: int = K_TOPICS,
     return TopicFit(k, vocab, weights, keywords, documents)
 
 
-def tag_rows(topic_rows: DataFrame, fit: TopicFit, labels: DataFrame | None = None) -> DataFrame:
+def tag_rows(topic_rows: DataFrame, fit: TopicFit, labels: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Each topic row of a fitted category with its topic, confidence, keywords and display label.
 
+    With ``how`` as ``left``, rows that have no topic stay, with nulls.
+
     ``labels`` may map ``(category, lda_topic)`` to a ``topic_label``; by
     default the label is the topic's three heaviest terms.
     """
     keyed = topic_rows.withColumn("text_hash", F.xxhash64("cleaned_text"))
     kw = fit.keywords.select("category", F.col("topic").alias("lda_topic"),
                              F.col("keywords").alias("lda_topic_keywords"))
-    out = topics.join_on_document(keyed, fit.documents).join(kw, ["category", "lda_topic"], "left")
+    out = topics.join_on_document(keyed, fit.documents, how).join(kw, ["category", "lda_topic"], "left")
     default_label = F.array_join(F.slice(F.split("lda_topic_keywords", ", "), 1, 3), ", ")
     if labels is not None:
         out = out.join(labels.select("category", "lda_topic", "topic_label"), ["category", "lda_topic"], "left")
         out = out.withColumn("topic_label", F.coalesce("topic_label", default_label))
     else:
         out = out.withColumn("topic_label", default_label)
-    return out.withColumn("lda_text", topic_text(F.col("cleaned_text"))).drop("text_hash")
+    return out.withColumn("lda_text", F.when(F.col("lda_topic").isNotNull(), topic_text(F.col("cleaned_text")))).drop("text_hash")
 
 
 def _fit(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, TopicFit]:
