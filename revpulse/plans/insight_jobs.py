@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.dates import month_end, review_day, week_start
 from revpulse.functions.sentiment import label_score
-from revpulse.functions.text import strip_ws
+from revpulse.functions.text import product_key, strip_ws, topic_tokens
 from revpulse.operators import signals, trends
+from revpulse.operators.reviews import with_labels_and_dates
 from revpulse.operators.trends import MARKETPLACE_PRESET, NEWS_PRESET, SOCIAL_PRESET
+from revpulse.plans.review_jobs import merged_reviews
 from revpulse.plans.trend_jobs import listing_series, news_series, social_series
 from revpulse.sources import responses as rsp
 from revpulse.sources.tables import Tables
@@ -71,3 +73,22 @@ def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = t.taxonomy.where(F.col("feed").isin(feeds)).select("feed", "query").union(fetched.select("feed", "query")).distinct()
     return terms.join(fetched, ["feed", "query"], "left").join(worth, ["feed", "query"], "left").fillna(0).select(
         "feed", "query", "n_responses", "n_failed", "n_items", "n_only", "n_first")
+
+
+def product_complaints(spark: SparkSession, data_dir: str, min_reviews: int = 5) -> DataFrame:
+    """The words that negative reviews of a product use more often than its other reviews.
+
+    Products whose names differ only in digits are one product. A word counts once in
+    a review; words in fewer than ``min_reviews`` negative reviews are left out.
+    """
+    negative = F.col("sentiment_label") == "Negative"
+    rows = with_labels_and_dates(merged_reviews(Tables(spark, data_dir))).select(
+        product_key(F.col("product")).alias("product_key"), "sentiment_label", "cleaned_text").where(
+        (F.col("product_key") != "") & F.col("cleaned_text").isNotNull() & F.col("sentiment_label").isin("Positive", "Neutral", "Negative"))
+    counts = [F.count_if(negative).alias("n_negative"), F.count_if(~negative).alias("n_other")]
+    words = rows.withColumn("term", F.explode(F.array_distinct(topic_tokens(F.col("cleaned_text"))))).groupBy(
+        "product_key", "term").agg(*counts).where(F.col("n_negative") >= min_reviews)
+    products = rows.groupBy("product_key").agg(*(c.alias(f"all_{n}") for c, n in zip(counts, ("negative", "other"))))
+    return words.join(products, "product_key").select(
+        "product_key", "term", "n_negative", (F.col("n_negative") / F.col("all_negative")).alias("negative_share"),
+        F.coalesce(F.try_divide("n_other", "all_other"), F.lit(0.0)).alias("other_share")).where("negative_share > other_share")

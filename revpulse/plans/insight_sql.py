@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from revpulse.plans import feed_sql, trend_sql
+from revpulse.plans import feed_sql, review_sql, trend_sql
 from revpulse.plans import sql_fragments as q
 
 
@@ -52,3 +52,24 @@ SELECT feed, query,
         WHERE f.feed = t.feed AND f.query = t.query) AS n_only,
        (SELECT count(*) FROM found f WHERE f.feed = t.feed AND f.query = t.query AND place = 1) AS n_first
 FROM terms t WHERE feed IN ('news', 'product_search', 'social')"""
+
+PRODUCT_COMPLAINTS = f"""
+WITH {review_sql.MERGED},
+labelled AS (
+  SELECT product, cleaned_text, CASE WHEN source = 'flipkart' THEN {q.truncated_rating_sentiment('rating')}
+                                     ELSE sentiment_label END AS sentiment_label
+  FROM merged),
+reviews AS (
+  SELECT {q.product_key('product')} AS product_key, sentiment_label = 'Negative' AS negative,
+         list_distinct(string_split({q.topic_text('cleaned_text')}, ' ')) AS terms
+  FROM labelled
+  WHERE cleaned_text IS NOT NULL AND sentiment_label IN ('Positive', 'Neutral', 'Negative')),
+products AS (
+  SELECT product_key, count(*) FILTER (negative) AS negatives, count(*) FILTER (NOT negative) AS others FROM reviews GROUP BY 1),
+words AS (
+  SELECT product_key, term, count(*) FILTER (negative) AS n_negative, count(*) FILTER (NOT negative) AS n_other
+  FROM (SELECT product_key, negative, unnest(terms) AS term FROM reviews) WHERE term <> '' GROUP BY 1, 2)
+SELECT product_key, term, n_negative, n_negative / negatives AS negative_share,
+       CASE WHEN others = 0 THEN 0 ELSE n_other / others END AS other_share
+FROM words JOIN products USING (product_key)
+WHERE product_key <> '' AND n_negative >= 5 AND n_negative / negatives > CASE WHEN others = 0 THEN 0 ELSE n_other / others END"""

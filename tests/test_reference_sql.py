@@ -28,6 +28,7 @@ CASES = [
     ("daily_news_runs", daily_runs.daily_news_runs, feed_sql.DAILY_NEWS_RUNS),
     ("alert_evidence", insight_jobs.alert_evidence, insight_sql.ALERT_EVIDENCE),
     ("brand_sentiment_tracking", insight_jobs.brand_sentiment_tracking, insight_sql.BRAND_SENTIMENT_TRACKING),
+    ("product_complaints", insight_jobs.product_complaints, insight_sql.PRODUCT_COMPLAINTS),
     ("search_term_yield", insight_jobs.search_term_yield, insight_sql.SEARCH_TERM_YIELD),
     ("label_score", trend_jobs.label_score, trend_sql.LABEL_SCORE),
     ("drop_incomplete", trend_jobs.drop_incomplete, trend_sql.DROP_INCOMPLETE),
