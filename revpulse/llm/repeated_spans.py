@@ -13,6 +13,10 @@ A piece that holds its hash once, and whose hash no other has, has no repeat, an
 pieces has to be sorted. Different pieces with one hash are sorted in one task. Where
 a phrase has more different surroundings than a task can hold, the 100-byte strings
 of its pieces are dealt out by hashes of their own and compared one by one.
+
+Texts and hashes move in blocks of neighbouring rows. A block sends each of its
+hashes once, in packed lists, and gets back one bit for each: whether another block
+has it too. Its texts move as one compressed stream.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ PART = 1 << 22  # starts of a long text that are cut at once
 PLACE = np.uint64((1 << 24) - 1)  # the bits that hold a place in a part
 SORTED_TOGETHER = 1000  # pieces, on average; few enough for a processor cache
 
+BLOCK_DOCS = 1024
+SHARD_BYTES = 1 << 25  # bytes of text whose hashes are counted together, on average
 CROWD = 10_000  # different pieces with one hash that are still sorted in one task
 
 
@@ -155,55 +161,123 @@ def later_strings(firsts: DataFrame) -> DataFrame:
     return again.join(earliest, "string").where(place != F.col("earliest")).select("row", "start", F.lit(1).alias("size"))
 
 
+def blocks(rows: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Runs of row keys that belong to one block: its number and where they are."""
+    number = rows // BLOCK_DOCS
+    edges = np.flatnonzero(np.diff(number, prepend=-1))
+    for first, last in zip(edges, np.append(edges[1:], len(rows))):
+        yield int(number[first]), slice(first, last)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``block, packed``: the rows of ``docs``, whose first column is their key, as compressed streams."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, own in blocks(batch.column(0).to_numpy()):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(own.start, own.stop - own.start))
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block], pa.int64()), "packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    return docs.mapInArrow(pack, "block long, packed binary")
+
+
+def unpacked(block: pa.Table) -> list[list]:
+    """The columns of a block's rows."""
+    parts = [pa.ipc.open_stream(p).read_all() for p in block["packed"].to_pylist()]
+    return [c.to_pylist() for c in pa.concat_tables(parts).columns] if parts else [[], [], []]
+
+
+def shared_hashes(docs: DataFrame, shards: int) -> DataFrame:
+    """``block, shard, shared``: a bit for each different hash of a block's pieces, set if another block has it.
+
+    Hashes are in order within their shard, which is their remainder by ``shards``.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1)
+            for block, own in blocks(batch.column(0).to_numpy()):
+                keys = np.unique(np.concatenate([pieces(t.as_py())[2] for t in texts[own]]))
+                shard = (keys % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                asked, first = np.unique(shard[order], return_index=True)
+                parts = np.split(keys[order], first[1:]) if len(keys) else []
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block] * len(asked), pa.int64()), "shard": pa.array(asked, pa.int64()),
+                    "keys": pa.array([k.tobytes() for k in parts], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+        keys, which = np.unique(np.concatenate(parts), return_inverse=True)
+        numbers, of = np.unique(asked["block"].to_numpy(), return_inverse=True)
+        # A block that was read in several splits has asked once for each; it counts once and gets one answer.
+        once = np.unique(np.repeat(of, [len(p) for p in parts]) * len(keys) + which)
+        shared = np.bincount(once % len(keys), minlength=len(keys))[once % len(keys)] > 1
+        bits = np.split(shared, np.searchsorted(once, np.arange(1, len(numbers)) * len(keys)))
+        return pa.table({
+            "block": pa.array(numbers, pa.int64()), "shard": pa.array([asked["shard"][0].as_py()] * len(numbers), pa.int64()),
+            "shared": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
+
+    return docs.select("row", "text").mapInArrow(ask, "block long, shard long, keys binary").groupBy("shard").applyInArrow(
+        answer, "block long, shard long, shared binary")
+
+
+def shared_pieces(docs: DataFrame) -> DataFrame:
+    """``seed, row, doc_id, start, size, twice, digest, piece``: pieces whose hash occurs again, with their bytes."""
+    shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+
+    def copy(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, doc_ids, texts = unpacked(texts)
+        cuts = [pieces(t) for t in texts] or [_pieces(b"", 0)]
+        start, size, seed, twice = map(np.concatenate, zip(*cuts))
+        keys, which, times = np.unique(seed, return_inverse=True, return_counts=True)
+        shard = (keys % np.uint64(shards)).astype(np.int64)
+        again, counts = times > 1, np.unique(shard, return_counts=True)[1]
+        bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(
+            answers.sort_by("shard")["shared"].to_pylist(), counts.tolist(), strict=True)]
+        if bits:
+            again[np.argsort(shard, kind="stable")] |= np.concatenate(bits).astype(bool)
+        own = np.flatnonzero(again[which] | twice)
+        text = np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts])[own].tolist()
+        start, size = start[own], size[own]
+        found = [texts[t][a:b] for t, a, b in zip(text, start.tolist(), (start + size + LENGTH - 1).tolist())]
+        return pa.table({
+            "seed": pa.array(seed[own].view(np.int64)), "row": pa.array([rows[t] for t in text], pa.int64()),
+            "doc_id": pa.array([doc_ids[t] for t in text], pa.int64()), "start": pa.array(start, pa.int32()),
+            "size": pa.array(size, pa.int32()), "twice": pa.array(twice[own]),
+            "digest": pa.array([hashlib.blake2b(f, digest_size=16).digest() for f in found], pa.binary()),
+            "piece": pa.array(found, pa.binary())})
+
+    answers = stored(shared_hashes(docs, shards), "shared_hashes")
+    return packed(docs.select("row", "doc_id", "text")).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        copy, "seed long, row long, doc_id long, start int, size int, twice boolean, digest binary, piece binary")
+
+
 def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``row, start, size``: where 100-byte strings start that also start earlier in ``docs``.
 
     Earlier is a smaller ``doc_id`` (null last), then an earlier row, then an earlier place in
     the same text. Null texts are empty. Strings never cross texts.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [pieces(t) for t in batch.column(1).to_pylist()]
-            if found:
-                start, size, seed, twice = map(np.concatenate, zip(*found))
-                row = np.repeat(batch.column(0).to_numpy(), [len(s) for s, *_ in found])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    row, start.astype(np.int32), size.astype(np.int32), seed.view(np.int64), twice)],
-                    ["row", "start", "size", "seed", "twice"])
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                own = [text[s["start"] : s["start"] + s["size"] + LENGTH - 1] for s in spans]
-                digests = [hashlib.blake2b(piece, digest_size=16).digest() for piece in own]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([s["seed"] for s in spans], pa.int64()), pa.array([row] * len(own), pa.int64()),
-                    pa.array([doc_id] * len(own), pa.int64()), pa.array([s["start"] for s in spans], pa.int32()),
-                    pa.array([s["size"] for s in spans], pa.int32()), pa.array(digests, pa.binary()), pa.array(own, pa.binary())],
-                    ["seed", "row", "doc_id", "start", "size", "digest", "piece"])
-
-    cuts = stored(docs.select("row", "text").mapInArrow(cut, "row long, start int, size int, seed long, twice boolean"), "text_cuts")
-    shared = stored(cuts.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where(
-        "n > 1 or twice").select("seed", "twice"), "shared_seeds")
-    spans = stored(cuts.join(shared, "seed").groupBy("row").agg(
-        F.collect_list(F.struct("seed", "start", "size")).alias("spans")), "shared_spans")
-    copied = stored(docs.join(spans, "row").select("row", "doc_id", "text", "spans").mapInArrow(
-        copy, "seed long, row long, doc_id long, start int, size int, digest binary, piece binary"), "shared_pieces")
+    copied = stored(shared_pieces(docs), "shared_pieces")
     place = F.struct("doc_id", "row", "start")
     # Pieces are told apart by cryptographic digests, so that only one of each has to move with its text.
     firsts = stored(copied.groupBy("seed", "digest").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("piece").alias("piece")), "first_pieces")
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"),
+        F.any_value("piece").alias("piece")), "first_pieces")
     repeats = F.col("doc_id") != F.col("first.doc_id")
     for c in ("row", "start"):
         repeats = repeats | (F.col(c) != F.col(f"first.{c}"))
     copies = copied.join(firsts.where("n > 1").select("seed", "digest", "first"), ["seed", "digest"]).where(repeats).select(
         "row", "start", "size")
     # Pieces that equal all others of their hash have no further repeat.
-    mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds")).join(shared, "seed").where("kinds > 1 or twice")
-    mixed = stored(mixed.select("seed", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")
-    unsorted = stored(firsts.join(mixed, "seed"), "mixed_pieces")
-    few, many = unsorted.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
+    mixed = stored(firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where(
+        "kinds > 1 or twice").select("seed", "kinds", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")
+    few, many = mixed.agg(*(F.coalesce(F.sum(F.when(c, F.col("kinds"))), F.lit(0)) for c in (
+        ~F.col("crowded"), F.col("crowded")))).first()
     groups = max(1, few // SORTED_TOGETHER)
+    unsorted = firsts.select("seed", "first", "piece").join(mixed, "seed")
     sorted_out = unsorted.where("not crowded").select(F.pmod("seed", F.lit(groups)).alias("group"), "first.*", "piece").repartition(
         groups // 8 + 1, "group").groupBy("group").applyInPandas(later_repeats, "row long, start int, size int")
     found = copies.unionByName(sorted_out)
@@ -220,31 +294,31 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     or empty text stays empty. Repeated rows are repeats of the first. An empty table
     gives an empty result. Other columns aren't read.
     """
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row, doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                edges = np.zeros(len(text) + 1, np.int32)
-                for s in spans or ():
-                    edges[s["start"]] += 1
-                    edges[s["start"] + s["size"] + LENGTH - 1] -= 1
-                gone = np.cumsum(edges)[:-1] > 0
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((row, doc_id, len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
-            if rows:
-                kinds = [pa.int64()] * 5 + [pa.string(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [
-                    "row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    def strip(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        cut = dict(zip(spans["row"].to_pylist(), spans["spans"].to_pylist()))
+        rows = []
+        for row, doc_id, text in zip(*unpacked(texts)):
+            edges = np.zeros(len(text) + 1, np.int32)
+            for s in cut.get(row, ()):
+                edges[s["start"]] += 1
+                edges[s["start"] + s["size"] + LENGTH - 1] -= 1
+            gone = np.cumsum(edges)[:-1] > 0
+            kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+            rows.append((row, doc_id, len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
+        kinds = [pa.int64()] * 5 + [pa.string(), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], [
+            "row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     rows = with_row(docs).select(
         "row", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
         F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8").alias("text"))
     spans = stored(repeated_spans(rows, crowd).groupBy("row").agg(
         F.collect_list(F.struct("start", "size")).alias("spans")), "repeated_spans")
-    return rows.join(spans, "row", "left").select(
-        "row", F.expr("nullif(doc_id, 9223372036854775807)").alias("doc_id"), "text", "spans").mapInArrow(
-        strip, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return packed(rows).groupBy("block").cogroup(
+        spans.withColumn("block", F.floor(F.col("row") / BLOCK_DOCS)).groupBy("block")).applyInArrow(
+        strip, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumn(
+        "doc_id", F.expr("nullif(doc_id, 9223372036854775807)"))
 
 
 def stripped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
