@@ -151,7 +151,7 @@ def later_strings(firsts: DataFrame) -> DataFrame:
     Only strings that share a 64-bit hash with another are compared in full.
     """
     at = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)).alias("at")
-    strings = firsts.select("first.*", "piece", at).select(
+    strings = firsts.select("doc_id", "row", "start", "piece", at).select(
         "doc_id", "row", (F.col("start") + F.col("at")).alias("start"),
         F.substring(F.col("piece"), F.col("at") + 1, F.lit(LENGTH)).alias("string")).withColumn("hash", F.xxhash64("string"))
     shared = stored(strings.groupBy("hash").count().where("count > 1").select("hash"), "shared_strings")
@@ -224,10 +224,10 @@ def shared_hashes(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def shared_pieces(docs: DataFrame) -> DataFrame:
-    """``seed, row, doc_id, start, size, twice, digest, piece``: pieces whose hash occurs again, with their bytes."""
+    """``seed, row, doc_id, start, size, twice, digest``: pieces whose hash occurs again, with a digest of their bytes."""
     shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
-    def copy(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def find(texts: pa.Table, answers: pa.Table) -> pa.Table:
         rows, doc_ids, texts = unpacked(texts)
         cuts = [pieces(t) for t in texts] or [_pieces(b"", 0)]
         start, size, seed, twice = map(np.concatenate, zip(*cuts))
@@ -241,17 +241,33 @@ def shared_pieces(docs: DataFrame) -> DataFrame:
         own = np.flatnonzero(again[which] | twice)
         text = np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts])[own].tolist()
         start, size = start[own], size[own]
-        found = [texts[t][a:b] for t, a, b in zip(text, start.tolist(), (start + size + LENGTH - 1).tolist())]
+        digests = [hashlib.blake2b(texts[t][a:b], digest_size=16).digest() for t, a, b in zip(
+            text, start.tolist(), (start + size + LENGTH - 1).tolist())]
         return pa.table({
             "seed": pa.array(seed[own].view(np.int64)), "row": pa.array([rows[t] for t in text], pa.int64()),
             "doc_id": pa.array([doc_ids[t] for t in text], pa.int64()), "start": pa.array(start, pa.int32()),
             "size": pa.array(size, pa.int32()), "twice": pa.array(twice[own]),
-            "digest": pa.array([hashlib.blake2b(f, digest_size=16).digest() for f in found], pa.binary()),
-            "piece": pa.array(found, pa.binary())})
+            "digest": pa.array(digests, pa.binary())})
 
     answers = stored(shared_hashes(docs, shards), "shared_hashes")
     return packed(docs.select("row", "doc_id", "text")).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        copy, "seed long, row long, doc_id long, start int, size int, twice boolean, digest binary, piece binary")
+        find, "seed long, row long, doc_id long, start int, size int, twice boolean, digest binary")
+
+
+def with_bytes(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``seed, row, doc_id, start, piece``: the bytes of the pieces ``seed, row, start, size``, taken from ``docs``."""
+    def copy(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        by_row = {row: own for row, *own in zip(*unpacked(texts))}
+        seeds, rows, starts, sizes = (wanted[n].to_pylist() for n in ("seed", "row", "start", "size"))
+        return pa.table({
+            "seed": pa.array(seeds, pa.int64()), "row": pa.array(rows, pa.int64()),
+            "doc_id": pa.array([by_row[row][0] for row in rows], pa.int64()), "start": pa.array(starts, pa.int32()),
+            "piece": pa.array([by_row[row][1][at : at + size + LENGTH - 1] for row, at, size in zip(rows, starts, sizes)],
+                              pa.binary())})
+
+    return packed(docs.select("row", "doc_id", "text")).groupBy("block").cogroup(
+        found.withColumn("block", F.floor(F.col("row") / BLOCK_DOCS)).groupBy("block")).applyInArrow(
+        copy, "seed long, row long, doc_id long, start int, piece binary")
 
 
 def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -261,27 +277,26 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     the same text. Null texts are empty. Strings never cross texts.
     """
     copied = stored(shared_pieces(docs), "shared_pieces")
-    place = F.struct("doc_id", "row", "start")
     # Pieces are told apart by cryptographic digests, so that only one of each has to move with its text.
     firsts = stored(copied.groupBy("seed", "digest").agg(
-        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"),
-        F.any_value("piece").alias("piece")), "first_pieces")
-    repeats = F.col("doc_id") != F.col("first.doc_id")
-    for c in ("row", "start"):
-        repeats = repeats | (F.col(c) != F.col(f"first.{c}"))
-    copies = copied.join(firsts.where("n > 1").select("seed", "digest", "first"), ["seed", "digest"]).where(repeats).select(
-        "row", "start", "size")
+        F.min(F.struct("doc_id", "row", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n"),
+        F.max("twice").alias("twice")), "first_pieces")
+    copies = copied.join(firsts.where("n > 1").select("seed", "digest", "first"), ["seed", "digest"]).where(
+        "row <> first.row or start <> first.start").select("row", "start", "size")
     # Pieces that equal all others of their hash have no further repeat.
     mixed = stored(firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where(
         "kinds > 1 or twice").select("seed", "kinds", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")
     few, many = mixed.agg(*(F.coalesce(F.sum(F.when(c, F.col("kinds"))), F.lit(0)) for c in (
         ~F.col("crowded"), F.col("crowded")))).first()
+
+    def unsorted(which: str) -> DataFrame:
+        return with_bytes(firsts.join(mixed.where(which), "seed").select("seed", "first.row", "first.start", "first.size"), docs)
+
     groups = max(1, few // SORTED_TOGETHER)
-    unsorted = firsts.select("seed", "first", "piece").join(mixed, "seed")
-    sorted_out = unsorted.where("not crowded").select(F.pmod("seed", F.lit(groups)).alias("group"), "first.*", "piece").repartition(
+    sorted_out = unsorted("not crowded").withColumn("group", F.pmod("seed", F.lit(groups))).repartition(
         groups // 8 + 1, "group").groupBy("group").applyInPandas(later_repeats, "row long, start int, size int")
     found = copies.unionByName(sorted_out)
-    return found.unionByName(later_strings(unsorted.where("crowded"))) if many else found
+    return found.unionByName(later_strings(unsorted("crowded"))) if many else found
 
 
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
