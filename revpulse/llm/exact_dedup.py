@@ -34,15 +34,16 @@ def _numbered(distinct: DataFrame, by: list[str]) -> DataFrame:
 
 def _name_blocks(rows: DataFrame, block_chars: int, fingerprint) -> DataFrame:
     """``row, doc_id, text_sha256, n, idx, name``: every block of every text with its integer name."""
-    n = F.greatest(F.lit(1), F.ceil(F.length("text") / block_chars)).cast("int")
-    blocks = rows.withColumn("n", n).select(
-        "*", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("n") - 1),
-                                      lambda i: F.substring(F.col("text"), i * block_chars + 1, F.lit(block_chars)))
-                          ).alias("idx", "block"))
+    # One pass cuts a text, so that time grows with its length only.
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
+    blocks = rows.select(
+        "row", "doc_id", F.sha2("text", 256).alias("text_sha256"),
+        F.when(F.length("text") <= block_chars, F.array("text")).otherwise(cut).alias("blocks")).select(
+        "row", "doc_id", "text_sha256", F.size("blocks").alias("n"), F.posexplode("blocks").alias("idx", "block"))
     salt = 0
     while True:
         marked = blocks.select("row", "doc_id", "n", "idx", "block", *fingerprint(F.col("block"), salt),
-                               F.when(F.col("idx") == 0, F.sha2("text", 256)).alias("text_sha256"))
+                               F.when(F.col("idx") == 0, F.col("text_sha256")).alias("text_sha256"))
         names = stored(_numbered(marked.select("f1", "f2", "block").distinct(), ["block"]).select("f1", "f2", "name"),
                        "block_names")
         if names.groupBy("f1", "f2").count().where("count > 1").isEmpty():

@@ -53,6 +53,10 @@ def test_equal_texts_share_a_name_even_when_fingerprints_collide(documents, odd_
         assert all(r.group_size == want[lowered(r.text)] for r in got)
         assert all(r.text_sha256 == hashlib.sha256(lowered(r.text).encode()).hexdigest() for r in got)
         assert sum(r.kept for r in got) == len(want)
+        largest = {}
+        for doc_id, text in odd_rows:
+            largest[lowered(text)] = max(largest.get(lowered(text), -1), -1 if doc_id is None else doc_id)
+        assert all((-1 if r.keep_id is None else r.keep_id) == largest[lowered(r.text)] for r in got)
     assert exact_dedup.drop_exact_duplicates(docs).columns == docs.columns
 
 
