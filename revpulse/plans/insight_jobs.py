@@ -13,7 +13,7 @@ from revpulse.functions.text import product_key, strip_ws, topic_tokens
 from revpulse.operators import signals, trends
 from revpulse.operators.reviews import with_labels_and_dates
 from revpulse.operators.trends import MARKETPLACE_PRESET, NEWS_PRESET, SOCIAL_PRESET
-from revpulse.plans.review_jobs import merged_reviews
+from revpulse.plans.review_jobs import merged_reviews, monthly_category_demand
 from revpulse.plans.trend_jobs import listing_series, news_series, social_series
 from revpulse.sources import responses as rsp
 from revpulse.sources.tables import Tables
@@ -92,3 +92,50 @@ def product_complaints(spark: SparkSession, data_dir: str, min_reviews: int = 5)
     return words.join(products, "product_key").select(
         "product_key", "term", "n_negative", (F.col("n_negative") / F.col("all_negative")).alias("negative_share"),
         F.coalesce(F.try_divide("n_other", "all_other"), F.lit(0.0)).alias("other_share")).where("negative_share > other_share")
+
+
+def sentiment_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 8, min_weeks: int = 3) -> DataFrame:
+    """How closely weekly news and social sentiment follow review sentiment ``lag`` weeks later, per category.
+
+    A high correlation at a positive lag means that the source moves first. It is null
+    where one side never changes. Lags with under ``min_weeks`` pairs of weeks are left out.
+    """
+    t = Tables(spark, data_dir)
+
+    def weekly(signal: DataFrame, name: str) -> DataFrame:
+        means = trends.weekly_sentiment(signal, "day", "category", "score").where("weekly_sentiment is not null")
+        return means.select("category", "week", F.col("weekly_sentiment").alias(name))
+
+    sources = weekly(signals.news_signal(t.news_articles), "own").withColumn("source", F.lit("news")).unionByName(
+        weekly(signals.social_signal(t.social_posts), "own").withColumn("source", F.lit("social")))
+    later = sources.withColumn("lag", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))).withColumn(
+        "week", F.date_add("week", F.col("lag") * 7))
+    varies = (F.min("own") < F.max("own")) & (F.min("reviews") < F.max("reviews"))
+    # corr() stops with an error where one side never changes.
+    correlation = F.try_divide(F.covar_pop("own", "reviews"), F.stddev_pop("own") * F.stddev_pop("reviews"))
+    return later.join(weekly(signals.market_review_signal(t.market_reviews), "reviews"), ["category", "week"]).groupBy(
+        "category", "source", "lag").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.when(varies, F.round(correlation, 6)).alias("correlation")).where(
+        F.col("n_weeks") >= min_weeks)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, history: int = 12, ahead: int = 3) -> DataFrame:
+    """Reviews expected per category in each of the next ``ahead`` months, as seen from every month with enough history.
+
+    The forecast is the mean of the last ``history`` months, months without reviews
+    included. ``actual`` is what came, null where that month is still to come.
+    """
+    demand = monthly_category_demand(spark, data_dir)
+    # One row per category, so the window over all of them stays small.
+    spans = demand.groupBy("category").agg(F.min("month_end").alias("first"), F.max("month_end").alias("last")).withColumn(
+        "last", F.max("last").over(Window.partitionBy()))
+    months = F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
+    series = spans.select("category", F.explode(months).alias("month")).withColumn("month_end", F.last_day("month")).join(
+        demand, ["category", "month_end"], "left").fillna(0, ["count"])
+    by_month = Window.partitionBy("category").orderBy("month_end")
+    return series.select(
+        "category", F.col("month_end").alias("origin"), F.row_number().over(by_month).alias("months"),
+        F.avg("count").over(by_month.rowsBetween(1 - history, 0)).alias("forecast"),
+        F.array(*(F.lead("count", k).over(by_month) for k in range(1, ahead + 1))).alias("actuals")).where(
+        F.col("months") >= history).select("category", "origin", "forecast", F.posexplode("actuals").alias("k", "actual")).select(
+        "category", "origin", F.last_day(F.add_months("origin", F.col("k") + 1)).alias("month_end"), "forecast", "actual")

@@ -73,3 +73,33 @@ SELECT product_key, term, n_negative, n_negative / negatives AS negative_share,
        CASE WHEN others = 0 THEN 0 ELSE n_other / others END AS other_share
 FROM words JOIN products USING (product_key)
 WHERE product_key <> '' AND n_negative >= 5 AND n_negative / negatives > CASE WHEN others = 0 THEN 0 ELSE n_other / others END"""
+
+SENTIMENT_LEAD_LAG = f"""
+WITH r AS (WITH {q.series(trend_sql.MARKET_SIGNAL)} SELECT category, week, weekly_sentiment AS x FROM weekly),
+n AS (WITH {q.series(trend_sql.NEWS_SIGNAL)} SELECT 'news' AS source, category, week, weekly_sentiment AS y FROM weekly),
+s AS (WITH {q.series(trend_sql.SOCIAL_SIGNAL)} SELECT 'social' AS source, category, week, weekly_sentiment AS y FROM weekly),
+pairs AS (
+  SELECT o.category, source, CAST(date_diff('day', o.week, r.week) / 7 AS INTEGER) AS lag, x, y
+  FROM (FROM n UNION ALL FROM s) o JOIN r ON r.category = o.category AND abs(date_diff('day', o.week, r.week)) <= 56
+  WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT category, source, lag, count(*) AS n_weeks,
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN round(corr(x, y), 6) END AS correlation
+FROM pairs GROUP BY ALL HAVING count(*) >= 3"""
+
+DEMAND_FORECAST = f"""
+WITH demand AS ({review_sql.MONTHLY_CATEGORY_DEMAND}),
+months AS (
+  SELECT category, unnest(generate_series(date_trunc('month', min(month_end)), (SELECT max(month_end) FROM demand),
+                                          INTERVAL 1 MONTH)) AS month
+  FROM demand GROUP BY 1),
+series AS (
+  SELECT m.category, last_day(month) AS month_end, coalesce(d.count, 0) AS reviews,
+         row_number() OVER (PARTITION BY m.category ORDER BY month) AS place
+  FROM months m LEFT JOIN demand d ON d.category = m.category AND d.month_end = last_day(month)),
+origins AS (
+  SELECT o.category, o.month_end AS origin, o.place, avg(p.reviews) AS forecast
+  FROM series o JOIN series p ON p.category = o.category AND p.place BETWEEN o.place - 11 AND o.place
+  WHERE o.place >= 12 GROUP BY ALL)
+SELECT o.category, origin, last_day(CAST(date_trunc('month', origin) + to_months(CAST(k AS INTEGER)) AS DATE)) AS month_end,
+       forecast, a.reviews AS actual
+FROM (SELECT *, unnest([1, 2, 3]) AS k FROM origins) o LEFT JOIN series a ON a.category = o.category AND a.place = o.place + k"""

@@ -30,6 +30,8 @@ CASES = [
     ("brand_sentiment_tracking", insight_jobs.brand_sentiment_tracking, insight_sql.BRAND_SENTIMENT_TRACKING),
     ("product_complaints", insight_jobs.product_complaints, insight_sql.PRODUCT_COMPLAINTS),
     ("search_term_yield", insight_jobs.search_term_yield, insight_sql.SEARCH_TERM_YIELD),
+    ("sentiment_lead_lag", insight_jobs.sentiment_lead_lag, insight_sql.SENTIMENT_LEAD_LAG),
+    ("demand_forecast", insight_jobs.demand_forecast, insight_sql.DEMAND_FORECAST),
     ("label_score", trend_jobs.label_score, trend_sql.LABEL_SCORE),
     ("drop_incomplete", trend_jobs.drop_incomplete, trend_sql.DROP_INCOMPLETE),
     ("week_month_bounds", trend_jobs.week_month_bounds, trend_sql.WEEK_MONTH_BOUNDS),
