@@ -102,47 +102,73 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(y) - 0.5 / y - series - shift
 
 
-def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: np.ndarray, alpha: float,
-           max_iter: int = 100, tol: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Variational E-step for many documents at once.
-
-    ``doc_index`` maps each document-term entry to its document, ``exp_elog_beta``
-    holds exp(E[log beta]) of the entry's term (entries x K). Each document
-    stops on its own once its mean gamma change is under ``tol``; stopped
-    documents leave the working set. Returns the documents' gamma (docs x K)
-    and each entry's share ``cts * exp(E[log theta]) / phinorm`` (entries x K)
-    for the sufficient statistics.
-    """
-    k = exp_elog_beta.shape[1]
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)), by the same series as ``digamma`` with its six fractions added up to one."""
+    p, y = x * (x + 5.0), x + 6.0
+    shift = (2.0 * x + 5.0) * ((3.0 * p + 20.0) * p + 24.0) / (p * (p + 4.0) * (p + 6.0))
+    inv = 1.0 / y
+    inv2 = inv * inv
+    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 / 132))))
+    return y * np.exp(-0.5 * inv - series - shift)
 
-    def per_doc(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        return np.stack([np.bincount(index, weights=values[:, j], minlength=n) for j in range(k)], axis=1)
 
-    def expected_theta(g: np.ndarray) -> np.ndarray:
-        return np.exp(digamma(g) - digamma(g.sum(axis=1))[:, None])
+def _block_gamma(cts: np.ndarray, beta: np.ndarray, alpha: float, max_iter: int, tol: float) -> np.ndarray:
+    """Gamma (K x docs) of documents stored as columns: ``cts`` is terms x docs, ``beta`` K x terms x docs.
 
-    gamma = np.full((n_docs, k), alpha) + np.bincount(doc_index, weights=cts, minlength=n_docs)[:, None] / k
-    active = np.arange(n_docs)
-    idx, c, beta, g = doc_index, cts, exp_elog_beta, gamma.copy()
+    A document's gamma is taken when its own change gets under ``tol``. Stopped
+    documents are cut out of the arrays once they are a quarter of them.
+    """
+    k, _, n = beta.shape
+    g = np.full((k, n), alpha) + cts.sum(axis=0) / k
+    gamma, docs, active = np.empty((k, n)), np.arange(n), np.ones(n, bool)
     for _ in range(max_iter):
-        exp_theta = expected_theta(g)
-        phinorm = (exp_theta[idx] * beta).sum(axis=1) + 1e-100
-        new = alpha + exp_theta * per_doc(idx, (c / phinorm)[:, None] * beta, len(active))
-        done = np.abs(new - g).mean(axis=1) < tol
+        # The update doesn't depend on the scale of theta, so it isn't normalized.
+        theta = _exp_digamma(g)
+        phinorm = np.einsum("kn,kln->ln", theta, beta) + 1e-100
+        new = alpha + theta * np.einsum("ln,kln->kn", cts / phinorm, beta)
+        stopped = active & (np.abs(new - g).mean(axis=0) < tol)
         g = new
-        gamma[active] = g
-        if done.all():
-            break
-        if done.any():
-            keep = ~done
-            renumber = np.cumsum(keep) - 1
-            entries = keep[idx]
-            active, g = active[keep], g[keep]
-            idx, c, beta = renumber[idx[entries]], c[entries], beta[entries]
-    exp_theta = expected_theta(gamma)
-    phinorm = (exp_theta[doc_index] * exp_elog_beta).sum(axis=1) + 1e-100
-    share = (cts / phinorm)[:, None] * exp_theta[doc_index]
-    return gamma, share
+        if stopped.any():
+            gamma[:, docs[stopped]] = g[:, stopped]
+            active &= ~stopped
+            keep = np.flatnonzero(active)
+            if not len(keep):
+                return gamma
+            if len(keep) <= 0.75 * len(active):
+                docs, active, g = docs[keep], active[keep], g.take(keep, axis=1)
+                cts, beta = cts.take(keep, axis=1), beta.take(keep, axis=2)
+    gamma[:, docs[active]] = g[:, active]
+    return gamma
+
+
+def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: np.ndarray, alpha: float,
+           max_iter: int = 100, tol: float = 1e-3, block_cells: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Variational E-step for many documents at once.
+
+    ``doc_index`` maps each document-term entry to its document, in ascending order, and
+    ``exp_elog_beta`` holds exp(E[log beta]) of the entry's term (entries x K). Each document
+    stops on its own once its mean gamma change is under ``tol``. Documents of similar
+    length are padded to blocks of about ``block_cells`` entries, which stay in the
+    processor's cache. Returns the documents' gamma (docs x K) and each entry's share
+    ``cts * exp(E[log theta]) / phinorm`` (entries x K) for the sufficient statistics.
+    """
+    lengths = np.bincount(doc_index, minlength=n_docs)
+    starts = np.cumsum(lengths) - lengths
+    order = np.argsort(lengths, kind="stable")
+    gamma = np.full((n_docs, exp_elog_beta.shape[1]), alpha)
+    by_topic = np.ascontiguousarray(exp_elog_beta.T)
+    first = np.searchsorted(lengths[order], 1)
+    while first < n_docs:
+        window = lengths[order[first:first + block_cells]]
+        fit = np.searchsorted(np.arange(1, len(window) + 1) * window, block_cells, side="right")
+        docs = order[first:first + max(1, fit)]
+        size, place = lengths[docs], np.arange(lengths[docs[-1]])[:, None]
+        entry = starts[docs] + np.minimum(place, size - 1)
+        gamma[docs] = _block_gamma(np.where(place < size, cts[entry], 0.0), by_topic[:, entry], alpha, max_iter, tol).T
+        first += len(docs)
+    theta = _exp_digamma(gamma)[doc_index]
+    phinorm = np.einsum("ek,ek->e", theta, exp_elog_beta) + 1e-100
+    return gamma, (cts / phinorm)[:, None] * theta
 
 
 STATS_SCHEMA = T.StructType([T.StructField("category", T.StringType()), T.StructField("term", T.StringType()),
@@ -307,12 +333,48 @@ def numbered_vocabulary(vocab: DataFrame, k: int, seed: int) -> DataFrame:
         "category_id": F.dense_rank().over(Window.orderBy("category")) - 1})
 
 
+NUMBERED_SCHEMA = T.StructType([*GAMMA_SCHEMA.fields[:-1], T.StructField("weight", T.DoubleType()),
+                                T.StructField("term_ids", T.ArrayType(T.IntegerType())),
+                                T.StructField("counts", T.ArrayType(T.DoubleType()))])
+
+
+def _pairs(categories: pa.Array, words: pa.Array, category: pa.Array, word: pa.Array) -> np.ndarray:
+    """One number for each pair of a category and a word, -1 where one of them isn't among those given."""
+    c, w = (pc.fill_null(pc.index_in(v, value_set=known), -1).to_numpy().astype(np.int64)
+            for v, known in ((category, categories), (word, words)))
+    return np.where((c < 0) | (w < 0), -1, c * len(words) + w)
+
+
 def numbered_documents(docs: DataFrame, numbered: DataFrame) -> DataFrame:
-    """One row per document with a term of the vocabulary: its key, ``weight``, ``term_ids`` and their ``counts``."""
-    terms = F.sort_array(F.collect_list(F.struct("term_id", "cnt")))
-    return doc_terms(docs, numbered, "term_id").groupBy(*DOC_KEY, "weight").agg(terms.alias("terms")).select(
-        *DOC_KEY, F.col("weight").cast("double").alias("weight"), F.col("terms.term_id").alias("term_ids"),
-        F.col("terms.cnt").alias("counts"))
+    """One row per document with a term of the vocabulary: its key, ``weight``, ``term_ids`` and their ``counts``.
+
+    The vocabulary is broadcast, so terms are looked up where the documents lie.
+    """
+    vocab = numbered.select("category", "term", "term_id").toArrow().combine_chunks()
+    category, term = (vocab[c].combine_chunks() for c in ("category", "term"))
+    categories, words = category.unique(), term.unique()
+    pairs = _pairs(categories, words, category, term)
+    order = np.argsort(pairs)
+    shared = docs.sparkSession.sparkContext.broadcast((categories, words, pairs[order], vocab["term_id"].to_numpy()[order]))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        categories, words, known, ids = shared.value
+        for batch in batches:
+            terms = batch.column("terms")
+            doc = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(terms), 0).to_numpy())
+            found = _pairs(categories, words, batch.column("category").take(pa.array(doc)), terms.flatten())
+            place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            held = known[place] == found if len(known) else np.zeros(len(found), bool)
+            entries, counts = np.unique(doc[held] * len(known) + ids[place[held]], return_counts=True)
+            doc, term_ids = np.divmod(entries, max(len(known), 1))
+            rows, starts = np.unique(doc, return_index=True)
+            ends = pa.array(np.append(starts, len(doc)), pa.int32())
+            kept = batch.select([*DOC_KEY, "weight"]).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.ListArray.from_arrays(ends, pa.array(term_ids, pa.int32())),
+                 pa.ListArray.from_arrays(ends, pa.array(counts, pa.float64()))], NUMBERED_SCHEMA.names)
+
+    return docs.select(*DOC_KEY, F.col("weight").cast("double").alias("weight"), "terms").mapInArrow(number, NUMBERED_SCHEMA)
 
 
 class TopicModel:
@@ -321,9 +383,9 @@ class TopicModel:
     def __init__(self, numbered: DataFrame, k: int, alpha: float | None = None, eta: float | None = None):
         self.spark, self.numbered, self.k = numbered.sparkSession, numbered, k
         self.alpha, self.eta = 1.0 / k if alpha is None else alpha, 1.0 / k if eta is None else eta
-        start = numbered.select("term_id", "category_id", "lam").toPandas().sort_values("term_id")
-        self.category = start["category_id"].to_numpy(np.int64)
-        self.lam = np.array(start["lam"].tolist(), float).reshape(-1, k)
+        start = numbered.select("term_id", "category_id", "lam").toArrow().sort_by("term_id")
+        self.category = start["category_id"].to_numpy()
+        self.lam = start["lam"].combine_chunks().flatten().to_numpy().reshape(-1, k)
 
     def _shared_beta(self):
         """exp(E[log beta]) of every term, sent to each worker once."""
@@ -331,7 +393,11 @@ class TopicModel:
         return self.spark.sparkContext.broadcast(np.exp(digamma(self.lam) - digamma(totals)[self.category]))
 
     def step(self, corpus: DataFrame) -> None:
-        """One iteration over the numbered documents."""
+        """One iteration over the numbered documents.
+
+        Terms are numbered category by category. So where the documents lie in order of
+        their categories, a batch's sums cover a short range of terms, and few tasks share a term.
+        """
         beta, alpha, names = self._shared_beta(), self.alpha, [f"topic_{i}" for i in range(self.k)]
 
         def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,16 +407,18 @@ class TopicModel:
                 own = beta.value[ids]
                 share = _estep(docs, batch.num_rows, counts, own, alpha)[1]
                 share *= own * batch.column("weight").to_numpy()[docs][:, None]
+                low = ids.min(initial=len(sums))
                 for topic, column in enumerate(share.T):
-                    sums[:, topic] += np.bincount(ids, weights=column, minlength=len(sums))
+                    found = np.bincount(ids - low, weights=column)
+                    sums[low:low + len(found), topic] += found
             found = np.flatnonzero(sums.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c) for c in sums[found].T)], ["term_id", *names])
 
         found = corpus.select("weight", "term_ids", "counts").mapInArrow(
             stats, "term_id long, " + ", ".join(f"{n} double" for n in names)).groupBy("term_id").agg(
-            *(F.sum(n).alias(n) for n in names)).toPandas()
+            *(F.sum(n).alias(n) for n in names)).toArrow()
         self.lam = np.full(self.lam.shape, self.eta)
-        self.lam[found["term_id"].to_numpy(np.int64)] += found[names].to_numpy()
+        self.lam[found["term_id"].to_numpy()] += np.stack([found[n].to_numpy() for n in names], axis=1)
         beta.destroy()
 
     def table(self) -> DataFrame:

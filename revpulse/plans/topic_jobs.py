@@ -52,7 +52,8 @@ def fit_weights(docs: DataFrame, vocab: DataFrame, work_dir: str, k: int = K_TOP
     partitions = size.partitions(rows_per_task, docs.sparkSession.sparkContext.defaultParallelism)
     if size.lambda_bytes(k) <= broadcast_limit:
         numbered = write_and_reload(topics.numbered_vocabulary(vocab, k, seed), f"{work_dir}/numbered_vocabulary")
-        corpus = write_and_reload(topics.numbered_documents(docs, numbered).repartition(partitions), f"{work_dir}/numbered_documents")
+        corpus = topics.numbered_documents(docs, numbered).repartitionByRange(partitions, *topics.DOC_KEY).sortWithinPartitions("category")
+        corpus = write_and_reload(corpus, f"{work_dir}/numbered_documents")
         model = topics.TopicModel(numbered, k)
         for _ in range(max_iter):
             model.step(corpus)

@@ -1,6 +1,7 @@
 """Topic model: numerics against brute force, and the two fit plans against each other."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -103,6 +104,21 @@ def test_broadcast_and_shuffle_fits_agree(spark):
     assert np.allclose(da["lda_topic_confidence"], db["lda_topic_confidence"])
 
 
+def test_documents_are_numbered_where_they_lie(spark, capsys):
+    docs, vocab = topic_corpus(_made_up_reviews(spark), run_dir(spark, "test_numbering"))
+    numbered = topics.numbered_vocabulary(vocab, 2, 1).localCheckpoint()
+    got = topics.numbered_documents(docs, numbered)
+    ids = {(r.category, r.term): r.term_id for r in numbered.collect()}
+    want = {}
+    for r in docs.collect():
+        counts = Counter(ids[r.category, t] for t in r.terms if (r.category, t) in ids)
+        if counts:
+            want[tuple(r[c] for c in topics.DOC_KEY)] = (r.weight, sorted(counts.items()))
+    assert want == {tuple(r[c] for c in topics.DOC_KEY): (r.weight, list(zip(r.term_ids, r.counts))) for r in got.collect()}
+    got.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_fit_separates_themes_and_tags_every_row(spark):
     topic_rows = _made_up_reviews(spark)
     fit = fit_category_topics(topic_rows, run_dir(spark, "test_fit_themes"), k=2, max_iter=10)
