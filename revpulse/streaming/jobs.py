@@ -37,11 +37,14 @@ REPORT = T.StructType().add("rows", "long").add("unusable", "long").add("late",
 REBUILT = "-rebuilt"
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, pattern: str = "*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Files of ``landing`` matching ``pattern`` as a stream, oldest first, ``files_per_trigger`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, pattern: str = "*.parquet") -> DataFrame:
+    """Files of ``landing`` matching ``pattern`` as a stream.
+
+    All that arrived since the last run is one micro-batch. So a run takes as many
+    Spark jobs for a thousand files as for one, and rows that arrived together are
+    never late because of each other.
+    """
+    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(landing)
 
 
 def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
@@ -192,7 +195,7 @@ def social_weeks_backfill(spark: SparkSession, data_dir: str, state_dir: str | N
 
 def ingest_news_stream(spark: SparkSession, tables: Tables, landing: str, out_dir: str, pattern: str = "*.parquet",
                        factory: Callable[[], object] = models.lexicon_sentiment) -> DataFrame:
-    """Ingest landed news responses drop by drop: each micro-batch runs one news refresh.
+    """Ingest newly landed news responses: each micro-batch runs one news refresh.
 
     The micro-batch id is the refresh's batch id, so a replayed micro-batch
     replaces its own appended articles, quarantine rows and outbox message.

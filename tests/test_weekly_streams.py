@@ -45,6 +45,15 @@ def test_a_stream_resumes_drops_late_rows_and_continues_from_rebuilt_weeks(spark
         date(2024, 3, 4): (2, 2), date(2024, 3, 11): (1, 1), date(2024, 3, 25): (2, 0), date(2024, 4, 1): (1, 1)}
 
 
+def test_files_that_arrive_together_are_read_together(spark, tmp_path):
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    for month in (5, 4, 3):
+        _land(spark, data, (month, 6, "positive"))
+    jobs.social_alert_stream(spark, data, state)
+    assert set(_weeks(jobs.stored_weeks(spark, state))) == {date(2024, 5, 6), date(2024, 4, 1), date(2024, 3, 4)}
+    assert jobs.stream_report(spark, state).first().late == 0
+
+
 def test_weeks_close_once_and_never_change(spark, tmp_path):
     data, state = str(tmp_path / "data"), str(tmp_path / "state")
 
