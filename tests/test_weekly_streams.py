@@ -54,6 +54,16 @@ def test_files_that_arrive_together_are_read_together(spark, tmp_path):
     assert jobs.stream_report(spark, state).first().late == 0
 
 
+def test_landed_responses_take_one_refresh_however_many_files_they_are(spark, data_root, tmp_path):
+    source, data, state = f"{data_root}/sf0.001", tmp_path / "data", tmp_path / "state"
+    for table in ("news_articles", "taxonomy", "feed_responses"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{data}/{table}.parquet")
+    got = jobs.feed_ingest_stream(spark, str(data), str(state))
+    want = feed_jobs.news_feed_refresh(spark, source).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert len(list((state / "news_history").glob("batch=*"))) == 1
+
+
 def test_weeks_close_once_and_never_change(spark, tmp_path):
     data, state = str(tmp_path / "data"), str(tmp_path / "state")
 
