@@ -4,9 +4,13 @@ Exact search compares every document with every question, but never
 materializes the pairs: questions are shipped to the tasks in blocks whose
 size is computed and capped (``max_block_bytes``), each task scans its
 documents once per block with numpy, keeping the ``k`` best per question as it
-goes, and an exact two-stage top-k (salted buckets, then one window) merges the
-tasks' lists. What crosses the shuffle is bounded by ``k x questions x tasks``,
-not documents x questions. Blocks are searched and stored one after the other.
+goes, and a window merges the tasks' lists. What crosses the shuffle is bounded
+by ``k x questions x tasks``, not documents x questions. Blocks are searched and
+stored one after the other.
+
+Nearly all pairs are ruled out by one matrix product in single precision: with its
+rounding error taken off, it shows that the document is farther away than the
+``k`` best so far. Only the distances of the other pairs are worked out in full.
 """
 
 from __future__ import annotations
@@ -15,11 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revpulse.operators.ranking import top_n_per_group
 from revpulse.sources.storage import run_dir, write_and_reload
 from revpulse.sources.tables import VECTOR_METADATA
 
@@ -86,11 +89,74 @@ def _nearest(found: list[np.ndarray], k: int) -> list[np.ndarray]:
     return [c[order[rank < k]] for c in found]
 
 
-def _block_topk(questions: pd.DataFrame, k: int, distance_bytes: int = 64 << 20):
+class _Nearest:
+    """The ``k`` documents nearest to each of some questions, among those added so far."""
+
+    def __init__(self, questions: np.ndarray, k: int, tile_cells: int):
+        self.questions, self.k, self.tile_cells = questions, k, tile_cells
+        usual = questions[np.abs(questions).max(axis=1, initial=0) < 1e15]
+        self.center = usual.mean(axis=0) if len(usual) else np.zeros(questions.shape[1])
+        self.shifted, self.norms = self._shift(questions)
+        self.best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        self.found, self.seen = [], 0
+        # Distance of the k-th best document. While it isn't a number, every document counts.
+        self.bound = np.full(len(questions), np.nan)
+
+    def _shift(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors seen from the center, and their squared lengths; not numbers where single precision could overflow."""
+        shifted = vectors - self.center
+        norms = np.einsum("ij,ij->i", shifted, shifted)
+        unusual = ~(norms < 1e30)
+        shifted[unusual], norms[unusual] = np.nan, np.nan
+        return shifted, norms
+
+    def add(self, ids: np.ndarray, docs: np.ndarray) -> None:
+        start = 0
+        while start < len(ids):
+            # Bounds are far too wide at first, so the first steps are short.
+            end = start + max(4 * self.k, self.seen)
+            self._add(ids[start:end], docs[start:end])
+            self.seen += len(ids[start:end])
+            start = end
+
+    def _add(self, ids: np.ndarray, docs: np.ndarray) -> None:
+        shifted, norms = self._shift(docs)
+        left = np.column_stack([shifted, norms / -2]).astype(np.float32)
+        longest = np.sqrt(np.max(norms, initial=0, where=~np.isnan(norms)))
+        error = (docs.shape[1] + 8) * np.finfo(np.float32).eps * (
+            (np.sqrt(self.norms) + longest) ** 2 + self.bound ** 2)
+        least = ((self.norms - self.bound ** 2) / 2 - error).astype(np.float32)
+        right = np.column_stack([self.shifted, np.ones(len(self.shifted))]).astype(np.float32).T
+        width = max(1, self.tile_cells // len(ids))
+        for q in range(0, len(least), width):
+            near = ~(left @ right[:, q:q + width] < least[q:q + width])
+            row, question = np.divmod(np.flatnonzero(near), near.shape[1])
+            question += q
+            total = np.zeros(len(row))
+            for i in range(docs.shape[1]):
+                total += (docs[row, i] - self.questions[question, i]) ** 2
+            distance = np.sqrt(total)
+            kept = ~(distance > self.bound[question]) & ~(np.isnan(distance) & (self.bound[question] >= 0))
+            self.found.append([question[kept], ids[row[kept]], distance[kept]])
+        if 2 * sum(len(f[0]) for f in self.found) >= len(self.best[0]):
+            self.merge()
+
+    def merge(self) -> list[np.ndarray]:
+        """Question's place, document and distance of the nearest documents."""
+        self.best = _nearest([np.concatenate(c) for c in zip(self.best, *self.found)], self.k)
+        self.found = []
+        question, _, distance = self.best
+        last = np.flatnonzero(np.diff(question, append=-1))
+        full = last[np.bincount(question, minlength=1)[question[last]] == self.k]
+        self.bound[question[full]] = distance[full]
+        return self.best
+
+
+def _block_topk(questions: pd.DataFrame, k: int, tile_cells: int = 1 << 21):
     """A mapInPandas function: the ``k`` documents of a task that are nearest to each question.
 
     Euclidean distances are summed in index order. A distance that is not a
-    number counts as the largest. An array of distances takes about ``distance_bytes``.
+    number counts as the largest. ``tile_cells`` pairs are looked at together.
     """
     by_dim = {}
     for dim, grp in questions.groupby(questions["vector"].map(len)):
@@ -98,32 +164,19 @@ def _block_topk(questions: pd.DataFrame, k: int, distance_bytes: int = 64 << 20)
                             np.vstack(grp["vector"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = {dim: [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)] for dim in by_dim}
-        for pdf in batches:
-            pdf = pdf[pdf["vector"].notna()]
-            if pdf.empty:
-                continue
-            lens = pdf["vector"].map(len).to_numpy()
-            for dim, (qids, qmat) in by_dim.items():
-                sel = pdf[lens == dim]
-                if sel.empty:
-                    continue
-                ids = sel["doc_id"].to_numpy(np.int64)
-                docs = np.vstack(sel["vector"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list())
-                chunk = max(1, min(1024, distance_bytes // (8 * len(qids))))
-                for s in range(0, len(ids), chunk):
-                    dm = docs[s:s + chunk]
-                    acc = np.zeros((dm.shape[0], qmat.shape[0]))
-                    for j in range(dim):
-                        diff = dm[:, j, None] - qmat[None, :, j]
-                        acc += diff * diff
-                    kk = min(k, acc.shape[0])
-                    cut = np.partition(acc, kk - 1, axis=0)[kk - 1]
-                    rows, cols = np.nonzero((acc <= cut) | np.isnan(cut))
-                    near = cols, ids[s:s + chunk][rows], np.sqrt(acc[rows, cols])
-                    best[dim] = _nearest([np.concatenate(c) for c in zip(best[dim], near)], k)
-        for dim, (question, doc, distance) in best.items():
-            yield pd.DataFrame({"question_id": by_dim[dim][0][question], "doc_id": doc, "distance": distance})
+        with np.errstate(all="ignore"):
+            nearest = {dim: _Nearest(vectors, k, tile_cells) for dim, (_, vectors) in by_dim.items()}
+            for pdf in batches:
+                pdf = pdf[pdf["vector"].notna()]
+                lens = pdf["vector"].map(len).to_numpy()
+                for dim, found in nearest.items():
+                    sel = pdf[lens == dim]
+                    if len(sel):
+                        found.add(sel["doc_id"].to_numpy(np.int64),
+                                  np.vstack(sel["vector"].map(lambda v: np.asarray(v, dtype=np.float64)).to_list()))
+            for dim, found in nearest.items():
+                question, doc, distance = found.merge()
+                yield pd.DataFrame({"question_id": by_dim[dim][0][question], "doc_id": doc, "distance": distance})
 
     return run
 
@@ -147,12 +200,14 @@ def similarity_search(docs: DataFrame, questions: DataFrame, k: int = 10,
              T.StructField("doc_id", T.LongType()), T.StructField("distance", T.DoubleType())]))
     per_question = 8 * max(int(stats["dim"] or 1), 1) + 64
     blocks = max(1, -(-stats["n"] * per_question // max_block_bytes))
-    d = docs.select("doc_id", "vector")
+    # The work is documents x questions, so documents are dealt out evenly, however they are stored.
+    d = docs.select("doc_id", "vector").repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    order = Window.partitionBy("question_id").orderBy("distance", "doc_id")
     top = None
     for b in range(blocks):
         block = q.filter(F.pmod(F.xxhash64("question_id"), F.lit(blocks)) == b) if blocks > 1 else q
-        candidates = d.mapInPandas(_block_topk(block.toPandas(), k), CANDIDATE_SCHEMA)
-        part = top_n_per_group(candidates, ["question_id"], [F.col("distance"), F.col("doc_id")], k, salt=["doc_id"])
+        candidates = d.mapInPandas(_block_topk(block.toArrow().to_pandas(), k), CANDIDATE_SCHEMA)
+        part = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         if blocks > 1:
             part = write_and_reload(part, run_dir(spark, "similarity_search"))
         top = part if top is None else top.unionByName(part)

@@ -73,6 +73,28 @@ def test_similarity_search_matches_brute_force(spark, max_block_bytes):
     assert sorted((r[0], r[1], r[2], round(r[3], 9)) for r in got) == _brute_force(docs, qs, 5)
 
 
+def test_few_distances_are_worked_out_in_full(monkeypatch):
+    rng = np.random.default_rng(5)
+    docs, questions = rng.normal(size=(4000, 8)) + 50, rng.normal(size=(60, 8)) + 50
+    docs[::7] = docs[0]  # many exact ties
+    docs[5], docs[6], docs[9], questions[3] = np.nan, np.inf, 1e25, 1e25
+    found = retrieval._Nearest(questions, 5, 1000)
+    sizes, merge = [], found.merge
+    monkeypatch.setattr(found, "merge", lambda: sizes.append(sum(len(f[0]) for f in found.found)) or merge())
+    ids = rng.permutation(4000)
+    for part in np.array_split(np.arange(4000), 3):
+        found.add(ids[part], docs[part])
+    question, doc, distance = found.merge()
+    assert sum(sizes) < 0.1 * docs.shape[0] * questions.shape[0]
+    for q, vector in enumerate(questions):
+        total = np.zeros(4000)
+        for i in range(8):
+            total += (docs[:, i] - vector[i]) ** 2
+        want = np.lexsort((ids, np.sqrt(total)))[:5]
+        assert doc[question == q].tolist() == ids[want].tolist()
+        assert distance[question == q].tolist() == np.sqrt(total)[want].tolist()
+
+
 def test_prompts_hold_hits_in_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1), (2, 1, 30, 0.0)],
                                  "question_id long, rank int, doc_id long, distance double")
