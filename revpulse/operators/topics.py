@@ -383,7 +383,7 @@ class TopicModel:
     def __init__(self, numbered: DataFrame, k: int, alpha: float | None = None, eta: float | None = None):
         self.spark, self.numbered, self.k = numbered.sparkSession, numbered, k
         self.alpha, self.eta = 1.0 / k if alpha is None else alpha, 1.0 / k if eta is None else eta
-        start = numbered.select("term_id", "category_id", "lam").toArrow().sort_by("term_id")
+        start = numbered.select("term_id", "category_id", F.slice("lam", 1, k).alias("lam")).toArrow().sort_by("term_id")
         self.category = start["category_id"].to_numpy()
         self.lam = start["lam"].combine_chunks().flatten().to_numpy().reshape(-1, k)
 

@@ -45,15 +45,26 @@ def topic_corpus(topic_rows: DataFrame, work_dir: str, min_docs: int = 20) -> tu
     return docs, write_and_reload(topics.term_counts(docs), f"{work_dir}/vocabulary")
 
 
+def numbered_corpus(docs: DataFrame, vocab: DataFrame, work_dir: str, k: int = K_TOPICS, seed: int = SEED,
+                    rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """The stored vocabulary and documents with numbered terms. They serve all fits of up to ``k`` topics."""
+    partitions = topics.corpus_size(vocab).partitions(rows_per_task, docs.sparkSession.sparkContext.defaultParallelism)
+    numbered = write_and_reload(topics.numbered_vocabulary(vocab, k, seed), f"{work_dir}/numbered_vocabulary")
+    corpus = topics.numbered_documents(docs, numbered).repartitionByRange(partitions, *topics.DOC_KEY).sortWithinPartitions("category")
+    return numbered, write_and_reload(corpus, f"{work_dir}/numbered_documents")
+
+
 def fit_weights(docs: DataFrame, vocab: DataFrame, work_dir: str, k: int = K_TOPICS, max_iter: int = MAX_ITER, seed: int = SEED,
-                broadcast_limit: int = BROADCAST_LIMIT, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
-    """The stored term weights of ``k`` topics per category, and the topic parameters of each document, not yet stored."""
+                broadcast_limit: int = BROADCAST_LIMIT, rows_per_task: int = ROWS_PER_TASK,
+                prepared: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored term weights of ``k`` topics per category, and the topic parameters of each document, not yet stored.
+
+    Several fits can share one ``numbered_corpus`` as ``prepared``.
+    """
     size = topics.corpus_size(vocab)
     partitions = size.partitions(rows_per_task, docs.sparkSession.sparkContext.defaultParallelism)
     if size.lambda_bytes(k) <= broadcast_limit:
-        numbered = write_and_reload(topics.numbered_vocabulary(vocab, k, seed), f"{work_dir}/numbered_vocabulary")
-        corpus = topics.numbered_documents(docs, numbered).repartitionByRange(partitions, *topics.DOC_KEY).sortWithinPartitions("category")
-        corpus = write_and_reload(corpus, f"{work_dir}/numbered_documents")
+        numbered, corpus = prepared or numbered_corpus(docs, vocab, work_dir, k, seed, rows_per_task)
         model = topics.TopicModel(numbered, k)
         for _ in range(max_iter):
             model.step(corpus)
@@ -157,9 +168,11 @@ def topic_coherence(spark: SparkSession, data_dir: str, topic_counts: Sequence[i
     """How often each topic's ten keywords occur together in its category's documents, for several numbers of topics."""
     path = run_dir(spark, "topic_coherence")
     docs, vocab = topic_corpus(reviews.topic_input(merged_reviews(Tables(spark, data_dir))), path)
-    found = None
+    most, found = max(topic_counts), None
+    small = topics.corpus_size(vocab).lambda_bytes(most) <= BROADCAST_LIMIT
+    prepared = numbered_corpus(docs, vocab, path, most) if small else None
     for k in topic_counts:
-        words = topics.topic_keywords(fit_weights(docs, vocab, f"{path}/{k}", k)[0]).select(
+        words = topics.topic_keywords(fit_weights(docs, vocab, f"{path}/{k}", k, prepared=prepared)[0]).select(
             "category", F.struct(F.lit(k).alias("n_topics"), "topic").alias("topic_key"), F.split("keywords", ", ").alias("keywords"))
         found = words if found is None else found.unionByName(words)
     return topics.topic_coherence(docs, write_and_reload(found, f"{path}/keywords")).select(

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from revpulse.operators import topics
-from revpulse.plans.topic_jobs import fit_category_topics, tag_rows, topic_corpus
+from revpulse.plans.topic_jobs import fit_category_topics, fit_weights, numbered_corpus, tag_rows, topic_corpus
 from revpulse.sources.storage import run_dir
 
 
@@ -119,6 +119,16 @@ def test_documents_are_numbered_where_they_lie(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_fits_of_several_topic_counts_share_numbered_documents(spark):
+    path = run_dir(spark, "test_shared_corpus")
+    docs, vocab = topic_corpus(_made_up_reviews(spark), path)
+    prepared = numbered_corpus(docs, vocab, path, 4)
+    for k in (2, 4):
+        own, shared = ({(r.category, r.topic, r.term): r.weight for r in fit_weights(
+            docs, vocab, f"{path}/{k}/{bool(p)}", k, max_iter=2, prepared=p)[0].collect()} for p in (None, prepared))
+        assert own == pytest.approx(shared, rel=1e-9) and {topic for _, topic, _ in own} == set(range(k))
+
+
 def test_fit_separates_themes_and_tags_every_row(spark):
     topic_rows = _made_up_reviews(spark)
     fit = fit_category_topics(topic_rows, run_dir(spark, "test_fit_themes"), k=2, max_iter=10)
