@@ -50,7 +50,9 @@ def numbered_corpus(docs: DataFrame, vocab: DataFrame, work_dir: str, k: int = K
     """The stored vocabulary and documents with numbered terms. They serve all fits of up to ``k`` topics."""
     partitions = topics.corpus_size(vocab).partitions(rows_per_task, docs.sparkSession.sparkContext.defaultParallelism)
     numbered = write_and_reload(topics.numbered_vocabulary(vocab, k, seed), f"{work_dir}/numbered_vocabulary")
-    corpus = topics.numbered_documents(docs, numbered).repartitionByRange(partitions, *topics.DOC_KEY).sortWithinPartitions("category")
+    # Ranges are found by reading the rows once more, so terms are looked up before.
+    corpus = write_and_reload(topics.numbered_documents(docs, numbered), f"{work_dir}/unordered_documents")
+    corpus = corpus.repartitionByRange(partitions, *topics.DOC_KEY).sortWithinPartitions("category")
     return numbered, write_and_reload(corpus, f"{work_dir}/numbered_documents")
 
 
@@ -112,18 +114,25 @@ def tag_rows(topic_rows: DataFrame, fit: TopicFit, labels: DataFrame | None = No
     return out.withColumn("lda_text", F.when(F.col("lda_topic").isNotNull(), topic_text(F.col("cleaned_text")))).drop("text_hash")
 
 
-def _fit(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, TopicFit]:
-    rows = reviews.topic_input(merged_reviews(Tables(spark, data_dir)))
-    return rows, fit_category_topics(rows, run_dir(spark, job))
+def stored_topic_rows(spark: SparkSession, data_dir: str, work_dir: str, *also: str) -> DataFrame:
+    """The merged reviews that are topic documents, with their columns ``also``.
+
+    Several steps read them, so texts are cleaned once and stored.
+    """
+    merged = merged_reviews(Tables(spark, data_dir)).where(F.col("category").isNotNull())
+    return reviews.topic_input(write_and_reload(
+        merged.select("review_id", "source", "category", "cleaned_text", *also), f"{work_dir}/topic_rows"))
 
 
-def eligible_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.topic_documents(reviews.topic_input(merged_reviews(Tables(spark, data_dir))))
+def _fit(spark: SparkSession, data_dir: str, job: str, *also: str) -> tuple[DataFrame, TopicFit]:
+    path = run_dir(spark, job)
+    rows = stored_topic_rows(spark, data_dir, path, *also)
+    return rows, fit_category_topics(rows, path)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the unigram and bigram vocabulary kept for topic fitting."""
-    return topics.term_counts(eligible_documents(spark, data_dir))
+    return topics.term_counts(topics.topic_documents(stored_topic_rows(spark, data_dir, run_dir(spark, "term_counts"))))
 
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +168,7 @@ def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged reviews of fitted categories tagged with their topic, confidence and keywords."""
-    rows, fit = _fit(spark, data_dir, "category_topics")
+    rows, fit = _fit(spark, data_dir, "category_topics", "product")
     return tag_rows(rows, fit).select("review_id", "source", "product", "category", "cleaned_text", "lda_text",
                                       "lda_topic", "lda_topic_confidence", "lda_topic_keywords", "topic_label")
 
@@ -167,7 +176,7 @@ def category_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str, topic_counts: Sequence[int] = (3, 5, 8)) -> DataFrame:
     """How often each topic's ten keywords occur together in its category's documents, for several numbers of topics."""
     path = run_dir(spark, "topic_coherence")
-    docs, vocab = topic_corpus(reviews.topic_input(merged_reviews(Tables(spark, data_dir))), path)
+    docs, vocab = topic_corpus(stored_topic_rows(spark, data_dir, path), path)
     most, found = max(topic_counts), None
     small = topics.corpus_size(vocab).lambda_bytes(most) <= BROADCAST_LIMIT
     prepared = numbered_corpus(docs, vocab, path, most) if small else None

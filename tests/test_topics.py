@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from revpulse.operators import topics
-from revpulse.plans.topic_jobs import fit_category_topics, fit_weights, numbered_corpus, tag_rows, topic_corpus
+from revpulse.plans.topic_jobs import fit_category_topics, fit_weights, numbered_corpus, stored_topic_rows, tag_rows, topic_corpus
 from revpulse.sources.storage import run_dir
+from revpulse.sources.tables import SCHEMAS
 
 
 def test_digamma_known_values():
@@ -180,3 +181,15 @@ def test_coherence_counts_pairs_of_keywords(spark):
         pairs = list(itertools.combinations(words[r.category, r.topic_key], 2))
         held = [sum({a, b} <= t for t in texts[r.category]) / len(texts[r.category]) for a, b in pairs]
         assert r.coherence == pytest.approx(sum(held) / len(pairs)) and r.n_docs == len(texts[r.category])
+
+
+def test_texts_are_cleaned_once_for_all_steps(spark, tmp_path):
+    # Made-up reviews: only those with a category and some text are topic documents.
+    market = [(i, "Lamp", text, "5", None, category, None) for i, (text, category) in enumerate(
+        [("Bright light!", "lamps"), ("...", "lamps"), (None, "lamps"), ("Too dim", None)])]
+    spark.createDataFrame(market, SCHEMAS["market_reviews"]).write.parquet(f"{tmp_path}/market_reviews.parquet")
+    spark.createDataFrame([(9, "Lamp", "Fine", "Works", "4")], SCHEMAS["shop_reviews"]).write.parquet(f"{tmp_path}/shop_reviews.parquet")
+    path = run_dir(spark, "test_topic_rows")
+    rows = stored_topic_rows(spark, str(tmp_path), path, "product")
+    assert [tuple(r) for r in rows.collect()] == [(0, "amazon", "lamps", "bright light", "lamp")]
+    assert rows.inputFiles() and all(path in f for f in rows.inputFiles())
