@@ -60,23 +60,47 @@ def topic_documents(topic_rows: DataFrame, min_docs: int = 20,
     return docs.withColumn("terms", F.concat(F.col("tokens"), bigrams)).drop("tokens")
 
 
+TERM_SUMS_SCHEMA = "category string, term string, doc_freq long, term_count long, n_docs long"
+
+
+def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch of documents, the documents with a term and its occurrences, per category and term."""
+    for batch in batches:
+        doc, words = _listed(batch.column("terms"))
+        words = words.dictionary_encode()
+        n_words, (categories, weight) = max(len(words.dictionary), 1), (batch.column(c) for c in ("category", "weight"))
+        categories = categories.dictionary_encode()
+        category = categories.indices.to_numpy()
+        # A document's entries come first sorted by term, then the documents' terms by category.
+        entries, counts = np.unique(doc * n_words + words.indices.to_numpy(), return_counts=True)
+        doc, word = np.divmod(entries, n_words)
+        keys, first, place = np.unique(category[doc] * np.int64(n_words) + word, return_index=True, return_inverse=True)
+        times = weight.to_numpy()[doc]
+        doc_freq, term_count = (np.bincount(place, weights=w, minlength=len(keys)).astype(np.int64) for w in (times, times * counts))
+        yield pa.RecordBatch.from_arrays(
+            [categories.dictionary.take(pa.array(keys // n_words)), words.dictionary.take(pa.array(keys % n_words)),
+             pa.array(doc_freq), pa.array(term_count), batch.column("n_docs").take(pa.array(doc[first]))],
+            ["category", "term", "doc_freq", "term_count", "n_docs"])
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The elements of all lists, and the place of the list that each is in."""
+    return np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()), lists.flatten()
+
+
 def term_counts(docs: DataFrame, min_df: int = 5, max_df: Decimal | str = Decimal("0.8"),
                 min_terms: int = 5) -> DataFrame:
     """Per category, the terms in at least ``min_df`` and at most ``max_df`` of its documents.
 
     ``doc_freq`` counts documents holding the term, ``term_count`` its
     occurrences. A category keeping fewer than ``min_terms`` terms gives no rows.
+    The kept terms are stored before they are counted, so documents are read once.
     """
-    tagged = docs.select("category", "weight", "n_docs", F.explode(F.concat(
-        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("distinct"))),
-        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("distinct"))),
-    )).alias("t"))
-    counts = tagged.groupBy("category", F.col("t.term").alias("term")).agg(
-        F.sum(F.when(F.col("t.distinct") == 1, F.col("weight")).otherwise(0)).alias("doc_freq"),
-        F.sum(F.when(F.col("t.distinct") == 0, F.col("weight")).otherwise(0)).alias("term_count"),
-        F.first("n_docs").alias("n_docs"),
-    )
+    counts = docs.select("category", "weight", "n_docs", "terms").mapInArrow(_term_sums, TERM_SUMS_SCHEMA).groupBy(
+        "category", "term").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_count").alias("term_count"),
+                                F.first("n_docs").alias("n_docs"))
     kept = counts.filter((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.col("n_docs") * F.lit(Decimal(str(max_df)))))
+    kept = write_and_reload(kept.drop("n_docs"), run_dir(docs.sparkSession, "kept_terms"))
     sizes = kept.groupBy("category").agg(F.count(F.lit(1)).alias("_v")).filter(F.col("_v") >= min_terms)
     return kept.join(sizes, "category").select("category", "term", F.col("doc_freq").cast("bigint"),
                                                 F.col("term_count").cast("bigint"))
@@ -360,9 +384,8 @@ def numbered_documents(docs: DataFrame, numbered: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         categories, words, known, ids = shared.value
         for batch in batches:
-            terms = batch.column("terms")
-            doc = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(terms), 0).to_numpy())
-            found = _pairs(categories, words, batch.column("category").take(pa.array(doc)), terms.flatten())
+            doc, terms = _listed(batch.column("terms"))
+            found = _pairs(categories, words, batch.column("category").take(pa.array(doc)), terms)
             place = np.minimum(np.searchsorted(known, found), len(known) - 1)
             held = known[place] == found if len(known) else np.zeros(len(found), bool)
             entries, counts = np.unique(doc[held] * len(known) + ids[place[held]], return_counts=True)

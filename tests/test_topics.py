@@ -193,3 +193,16 @@ def test_texts_are_cleaned_once_for_all_steps(spark, tmp_path):
     rows = stored_topic_rows(spark, str(tmp_path), path, "product")
     assert [tuple(r) for r in rows.collect()] == [(0, "amazon", "lamps", "bright light", "lamp")]
     assert rows.inputFiles() and all(path in f for f in rows.inputFiles())
+
+
+def test_terms_are_counted_in_one_pass_over_the_documents(spark):
+    docs, _ = topic_corpus(_made_up_reviews(spark), run_dir(spark, "test_one_pass"))
+    counted = topics.term_counts(docs, min_df=1, max_df="1")
+    assert not set(counted.inputFiles()) & set(docs.inputFiles())
+    doc_freq, term_count = Counter(), Counter()
+    for r in docs.collect():
+        doc_freq.update({(r.category, t): r.weight for t in set(r.terms)})
+        for t in r.terms:
+            term_count[r.category, t] += r.weight
+    assert {(r.category, r.term): (r.doc_freq, r.term_count) for r in counted.collect()} == {
+        t: (doc_freq[t], term_count[t]) for t in doc_freq}
