@@ -137,31 +137,30 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
 
 
 def _block_gamma(cts: np.ndarray, beta: np.ndarray, alpha: float, max_iter: int, tol: float) -> np.ndarray:
-    """Gamma (K x docs) of documents stored as columns: ``cts`` is terms x docs, ``beta`` K x terms x docs.
+    """Gamma (docs x K) of documents stored as rows: ``cts`` is docs x terms, ``beta`` docs x K x terms.
 
     A document's gamma is taken when its own change gets under ``tol``. Stopped
     documents are cut out of the arrays once they are a quarter of them.
     """
-    k, _, n = beta.shape
-    g = np.full((k, n), alpha) + cts.sum(axis=0) / k
-    gamma, docs, active = np.empty((k, n)), np.arange(n), np.ones(n, bool)
+    n, k, _ = beta.shape
+    g = np.full((n, k), alpha) + cts.sum(axis=1, keepdims=True) / k
+    gamma, docs, active = np.empty((n, k)), np.arange(n), np.ones(n, bool)
     for _ in range(max_iter):
         # The update doesn't depend on the scale of theta, so it isn't normalized.
         theta = _exp_digamma(g)
-        phinorm = np.einsum("kn,kln->ln", theta, beta) + 1e-100
-        new = alpha + theta * np.einsum("ln,kln->kn", cts / phinorm, beta)
-        stopped = active & (np.abs(new - g).mean(axis=0) < tol)
+        phinorm = np.matmul(theta[:, None, :], beta)[:, 0] + 1e-100
+        new = alpha + theta * np.matmul(beta, (cts / phinorm)[:, :, None])[:, :, 0]
+        stopped = active & (np.abs(new - g).mean(axis=1) < tol)
         g = new
         if stopped.any():
-            gamma[:, docs[stopped]] = g[:, stopped]
+            gamma[docs[stopped]] = g[stopped]
             active &= ~stopped
             keep = np.flatnonzero(active)
             if not len(keep):
                 return gamma
             if len(keep) <= 0.75 * len(active):
-                docs, active, g = docs[keep], active[keep], g.take(keep, axis=1)
-                cts, beta = cts.take(keep, axis=1), beta.take(keep, axis=2)
-    gamma[:, docs[active]] = g[:, active]
+                docs, active, g, cts, beta = (a[keep] for a in (docs, active, g, cts, beta))
+    gamma[docs[active]] = g[active]
     return gamma
 
 
@@ -180,15 +179,15 @@ def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: n
     starts = np.cumsum(lengths) - lengths
     order = np.argsort(lengths, kind="stable")
     gamma = np.full((n_docs, exp_elog_beta.shape[1]), alpha)
-    by_topic = np.ascontiguousarray(exp_elog_beta.T)
     first = np.searchsorted(lengths[order], 1)
     while first < n_docs:
         window = lengths[order[first:first + block_cells]]
         fit = np.searchsorted(np.arange(1, len(window) + 1) * window, block_cells, side="right")
         docs = order[first:first + max(1, fit)]
-        size, place = lengths[docs], np.arange(lengths[docs[-1]])[:, None]
-        entry = starts[docs] + np.minimum(place, size - 1)
-        gamma[docs] = _block_gamma(np.where(place < size, cts[entry], 0.0), by_topic[:, entry], alpha, max_iter, tol).T
+        size, place = lengths[docs][:, None], np.arange(lengths[docs[-1]])
+        entry = starts[docs][:, None] + np.minimum(place, size - 1)
+        beta = np.ascontiguousarray(exp_elog_beta[entry].transpose(0, 2, 1))
+        gamma[docs] = _block_gamma(np.where(place < size, cts[entry], 0.0), beta, alpha, max_iter, tol)
         first += len(docs)
     theta = _exp_digamma(gamma)[doc_index]
     phinorm = np.einsum("ek,ek->e", theta, exp_elog_beta) + 1e-100
