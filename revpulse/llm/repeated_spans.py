@@ -255,19 +255,19 @@ def shared_pieces(docs: DataFrame) -> DataFrame:
 
 
 def with_bytes(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``seed, row, doc_id, start, piece``: the bytes of the pieces ``seed, row, start, size``, taken from ``docs``."""
+    """``seed, crowded, row, doc_id, start, piece``: the bytes of the pieces ``seed, crowded, row, start, size``, taken from ``docs``."""
     def copy(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         by_row = {row: own for row, *own in zip(*unpacked(texts))}
         seeds, rows, starts, sizes = (wanted[n].to_pylist() for n in ("seed", "row", "start", "size"))
         return pa.table({
-            "seed": pa.array(seeds, pa.int64()), "row": pa.array(rows, pa.int64()),
+            "seed": pa.array(seeds, pa.int64()), "crowded": wanted["crowded"], "row": pa.array(rows, pa.int64()),
             "doc_id": pa.array([by_row[row][0] for row in rows], pa.int64()), "start": pa.array(starts, pa.int32()),
             "piece": pa.array([by_row[row][1][at : at + size + LENGTH - 1] for row, at, size in zip(rows, starts, sizes)],
                               pa.binary())})
 
     return packed(docs.select("row", "doc_id", "text")).groupBy("block").cogroup(
         found.withColumn("block", F.floor(F.col("row") / BLOCK_DOCS)).groupBy("block")).applyInArrow(
-        copy, "seed long, row long, doc_id long, start int, piece binary")
+        copy, "seed long, crowded boolean, row long, doc_id long, start int, piece binary")
 
 
 def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -281,22 +281,22 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     firsts = stored(copied.groupBy("seed", "digest").agg(
         F.min(F.struct("doc_id", "row", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n"),
         F.max("twice").alias("twice")), "first_pieces")
-    copies = copied.join(firsts.where("n > 1").select("seed", "digest", "first"), ["seed", "digest"]).where(
+    # Equal bytes have equal hashes, so the digest alone is the key.
+    copies = copied.join(firsts.where("n > 1").select("digest", "first"), "digest").where(
         "row <> first.row or start <> first.start").select("row", "start", "size")
     # Pieces that equal all others of their hash have no further repeat.
     mixed = stored(firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where(
         "kinds > 1 or twice").select("seed", "kinds", (F.col("kinds") > crowd).alias("crowded")), "mixed_seeds")
     few, many = mixed.agg(*(F.coalesce(F.sum(F.when(c, F.col("kinds"))), F.lit(0)) for c in (
         ~F.col("crowded"), F.col("crowded")))).first()
-
-    def unsorted(which: str) -> DataFrame:
-        return with_bytes(firsts.join(mixed.where(which), "seed").select("seed", "first.row", "first.start", "first.size"), docs)
-
+    unsorted = with_bytes(firsts.join(mixed, "seed").select("seed", "crowded", "first.row", "first.start", "first.size"), docs)
+    if many:  # Several steps read them, and each would have all texts sent again.
+        unsorted = stored(unsorted, "unsorted_pieces")
     groups = max(1, few // SORTED_TOGETHER)
-    sorted_out = unsorted("not crowded").withColumn("group", F.pmod("seed", F.lit(groups))).repartition(
+    sorted_out = unsorted.where("not crowded").drop("crowded").withColumn("group", F.pmod("seed", F.lit(groups))).repartition(
         groups // 8 + 1, "group").groupBy("group").applyInPandas(later_repeats, "row long, start int, size int")
     found = copies.unionByName(sorted_out)
-    return found.unionByName(later_strings(unsorted("crowded"))) if many else found
+    return found.unionByName(later_strings(unsorted.where("crowded"))) if many else found
 
 
 def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:

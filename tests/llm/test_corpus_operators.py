@@ -116,6 +116,14 @@ def test_phrases_with_many_surroundings_match_the_sort(documents, odd_rows):
     assert in_tasks == dealt_out and sum(r.n_removed >= len(phrase.encode()) for r in dealt_out) >= 29
 
 
+def test_texts_are_sent_once_for_all_pieces_that_have_to_be_compared(documents, odd_rows, monkeypatch):
+    read, compare = [], repeated_spans.later_strings
+    monkeypatch.setattr(repeated_spans, "later_strings", lambda pieces: read.extend(pieces.inputFiles()) or compare(pieces))
+    docs = documents(odd_rows)
+    repeated_spans.remove_repeats(docs, crowd=1)
+    assert read and not set(read) & set(docs.inputFiles())
+
+
 def test_suffixes_are_sorted():
     raw, order = repeated_spans.sorted_suffixes([b"banana", b"ananas", b"a"])
     suffixes = [raw[i:].tobytes().split(b"\0")[0] for i in order]
