@@ -165,14 +165,14 @@ def _block_gamma(cts: np.ndarray, beta: np.ndarray, alpha: float, max_iter: int,
 
 
 def _estep(doc_index: np.ndarray, n_docs: int, cts: np.ndarray, exp_elog_beta: np.ndarray, alpha: float,
-           max_iter: int = 100, tol: float = 1e-3, block_cells: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+           max_iter: int = 100, tol: float = 1e-3, block_cells: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
     """Variational E-step for many documents at once.
 
     ``doc_index`` maps each document-term entry to its document, in ascending order, and
     ``exp_elog_beta`` holds exp(E[log beta]) of the entry's term (entries x K). Each document
     stops on its own once its mean gamma change is under ``tol``. Documents of similar
-    length are padded to blocks of about ``block_cells`` entries, which stay in the
-    processor's cache. Returns the documents' gamma (docs x K) and each entry's share
+    length are padded to blocks of about ``block_cells`` entries, which stay in a
+    core's own cache. Returns the documents' gamma (docs x K) and each entry's share
     ``cts * exp(E[log theta]) / phinorm`` (entries x K) for the sufficient statistics.
     """
     lengths = np.bincount(doc_index, minlength=n_docs)

@@ -49,6 +49,17 @@ def test_batched_estep_matches_one_document_at_a_time():
     assert share.shape == (len(doc_index), k)
 
 
+def test_documents_are_updated_in_blocks_that_fit_a_cores_cache(monkeypatch):
+    rng = np.random.default_rng(5)
+    doc_index = np.repeat(np.arange(4000), rng.integers(1, 40, 4000))
+    cts, beta = rng.integers(1, 4, len(doc_index)).astype(float), rng.uniform(0.01, 1.0, (len(doc_index), 5))
+    update, sizes = topics._block_gamma, []
+    monkeypatch.setattr(topics, "_block_gamma", lambda c, b, *args: sizes.append(b.nbytes) or update(c, b, *args))
+    gamma = topics._estep(doc_index, 4000, cts, beta, 0.2)[0]
+    assert len(sizes) > 1 and max(sizes) < 1 << 20
+    assert np.allclose(gamma, topics._estep(doc_index, 4000, cts, beta, 0.2, block_cells=1 << 16)[0], rtol=1e-9)
+
+
 def test_batches_are_regrouped_by_whole_documents_with_null_keys():
     # Rows sorted by the document key; nulls in the key compare equal, and
     # documents run across the batch borders.
